@@ -1,10 +1,10 @@
 """Ready-to-run jobs: each takes a session and the folder holding the tables.
 
 These are the entry points a scheduler or notebook calls.  Each reads the tables
-it needs from ``tables_dir`` (``<tables_dir>/<name>.parquet``), runs one operator
-and returns a lazy DataFrame.  Jobs that write (quarantine, new table versions,
-CSV exports) put their output in a fresh run folder under the session's
-checkpoint folder and return what they wrote, read back.
+it needs from ``tables_dir`` (``<tables_dir>/<name>.parquet``, never modified),
+runs one operator and returns a lazy DataFrame.  Jobs that write (quarantine,
+new table versions, CSV exports) put their output in a fresh run folder under the
+session's checkpoint folder and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -12,13 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import analytics as A
-from stratus.sources.tables import read_table
+from stratus.operators import dimensions as D
+from stratus.operators import lookups as L
+from stratus.operators import quality as Q
+from stratus.operators import responses as R
+from stratus.operators.keys import assign_dense_ids, max_key
+from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, ingest_batch
+from stratus.plans.store import WeatherStore
+from stratus.plans.views import register_analysis_views as _register_views
+from stratus.schemas import (
+    CITY_COLUMNS,
+    CONDITION_COLUMNS,
+    INGESTED,
+    INGESTED_COLUMNS,
+    RECORD_COLUMNS,
+    STORED_TABLES,
+    WEATHER_RECORDS,
+)
+from stratus.session import materialize, new_run_dir
+from stratus.sources.csv_io import (
+    export_csv,
+    import_csv,
+    load_hosted_records_csv,
+    transfer_tables,
+)
+from stratus.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in STORED_TABLES}
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table and return it read back."""
+    return materialize(df, path)
+
+
 # --- analyses --------------------------------------------------------------------
 
 def monitored_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +110,236 @@ def condition_frequency_share(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def country_frequency_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.frequency_share(read_table(spark, tables_dir, "cities"), "country")
+
+
+def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _register_views(spark, _stored(spark, tables_dir))
+
+
+# --- landed responses --------------------------------------------------------------
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "api_responses")
+
+
+def _valid_observations(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Valid observations of the landed responses, written once and read back, for
+    operators that read them more than once."""
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    return materialize(obs, f"{new_run_dir(spark, label)}/observations.parquet")
+
+
+def landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.landed_responses(_responses(spark, tables_dir))
+
+
+def failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.failed_responses(_responses(spark, tables_dir))
+
+
+def parse_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.parse_observations(_responses(spark, tables_dir))
+
+
+def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected bodies, written to a quarantine folder and read back."""
+    rejected = R.rejected_payloads(_responses(spark, tables_dir))
+    return _written(rejected, f"{new_run_dir(spark, 'quarantine')}/rejected_payloads.parquet")
+
+
+def observation_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.observation_time_text(R.parse_observations(_responses(spark, tables_dir)))
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.ingest_report(R.classify(_responses(spark, tables_dir)))
+
+
+def poll_target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets = read_table(spark, tables_dir, "poll_targets")
+    return R.poll_target_coverage(targets, R.classify(_responses(spark, tables_dir)))
+
+
+# --- name lookups -------------------------------------------------------------------
+
+def _lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "lookup_responses")
+
+
+def resolve_city_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.resolve_city_ids(_lookups(spark, tables_dir))
+
+
+def unresolved_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.unresolved_city_names(_lookups(spark, tables_dir))
+
+
+def city_id_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resolved id list; unresolved names and their answers go to a report folder."""
+    lookups = _lookups(spark, tables_dir)
+    run = new_run_dir(spark, "city-id-resolution")
+    L.unresolved_city_names(lookups).write.parquet(f"{run}/unresolved.parquet")
+    return L.city_id_list(L.resolve_city_ids(lookups))
+
+
+def city_id_list_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.city_id_list_by_country(_lookups(spark, tables_dir))
+
+
+# --- dimensions -----------------------------------------------------------------------
+
+def upsert_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    merged = D.upsert_cities(read_table(spark, tables_dir, "cities"), obs)
+    return _written(merged.select(*CITY_COLUMNS), f"{new_run_dir(spark, 'cities')}/cities.parquet")
+
+
+def insert_ignore_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    merged = D.insert_ignore_cities(read_table(spark, tables_dir, "cities"), obs)
+    return _written(merged.select(*CITY_COLUMNS), f"{new_run_dir(spark, 'cities')}/cities.parquet")
+
+
+def city_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    return D.city_attribute_changes(read_table(spark, tables_dir, "cities"), obs)
+
+
+def get_or_create_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = _valid_observations(spark, tables_dir, "conditions")
+    conditions = D.get_or_create_conditions(read_table(spark, tables_dir, "weather_conditions"), obs)
+    return _written(
+        conditions.select(*CONDITION_COLUMNS),
+        f"{new_run_dir(spark, 'conditions')}/weather_conditions.parquet",
+    )
+
+
+def lookup_condition_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    conditions = read_table(spark, tables_dir, "weather_conditions")
+    return D.lookup_condition_ids(obs, conditions).select("seq", "condition_id")
+
+
+def consolidate_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated condition table; records are repointed and both tables rewritten."""
+    conditions, records = _t(spark, tables_dir, "weather_conditions", "weather_records")
+    run = new_run_dir(spark, "consolidate-conditions")
+    survivors = _written(D.consolidate_conditions(conditions), f"{run}/weather_conditions.parquet")
+    D.repoint_condition_ids(records, conditions).select(*RECORD_COLUMNS).write.parquet(
+        f"{run}/weather_records.parquet"
+    )
+    return survivors
+
+
+# --- facts --------------------------------------------------------------------------
+
+def assign_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = _valid_observations(spark, tables_dir, "record-ids")
+    start = max_key(read_table(spark, tables_dir, "weather_records"), "record_id")
+    return assign_dense_ids(obs.select("seq"), "seq", "record_id", start=start)
+
+
+def _ingest(spark: SparkSession, tables_dir: str, label: str, **kw):
+    store = WeatherStore(spark, new_run_dir(spark, label), base=tables_dir)
+    result = ingest_batch(store, _responses(spark, tables_dir), "batch-1", **kw)
+    return store, result
+
+
+def append_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table after appending one record per valid response."""
+    store, _ = _ingest(spark, tables_dir, "append-records")
+    return store.table("weather_records")
+
+
+def append_records_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records a deduplicating append adds (new rows only)."""
+    _, result = _ingest(spark, tables_dir, "append-records-dedupe", dedupe=True)
+    return result.output("weather_records")
+
+
+def append_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wind rows an append adds, one per new record."""
+    _, result = _ingest(spark, tables_dir, "append-wind")
+    return result.output("wind_data")
+
+
+def hosted_collector_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New records with their wind rows after a last-write-wins ingest."""
+    _, result = _ingest(spark, tables_dir, "hosted-ingest", city_policy=UPSERT)
+    return result.output("ingested").select(*INGESTED_COLUMNS)
+
+
+def local_collector_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city table after a first-write-wins ingest."""
+    store, _ = _ingest(spark, tables_dir, "local-ingest", city_policy=IGNORE)
+    return store.table("cities")
+
+
+def backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New records with their wind rows after ingesting the backlog day by day."""
+    store = WeatherStore(spark, new_run_dir(spark, "backfill"), base=tables_dir)
+    results = _backfill(store, _responses(spark, tables_dir))
+    ingested = store.outputs("ingested", [r.batch_id for r in results])
+    if ingested is None:
+        return spark.createDataFrame([], INGESTED)
+    return ingested.select(*INGESTED_COLUMNS)
+
+
+# --- quality --------------------------------------------------------------------------
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_primary_keys(_stored(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_foreign_keys(_stored(spark, tables_dir))
+
+
+def conform_cities_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.conform_schema(read_table(spark, tables_dir, "cities"), "cities", "city_id")
+
+
+def conform_conditions_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.conform_schema(
+        read_table(spark, tables_dir, "weather_conditions"), "weather_conditions", "condition_id"
+    )
+
+
+def table_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.table_quality_audit(_stored(spark, tables_dir))
+
+
+def repeated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.repeated_observations(read_table(spark, tables_dir, "weather_records"))
+
+
+def dedupe_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept records; the observation and wind tables are rewritten without the copies."""
+    records, wind = _t(spark, tables_dir, "weather_records", "wind_data")
+    run = new_run_dir(spark, "dedupe-records")
+    kept = _written(Q.dedupe_weather_records(records), f"{run}/weather_records.parquet")
+    Q.wind_of_kept_records(wind, records, kept).write.parquet(f"{run}/wind_data.parquet")
+    return kept
+
+
+# --- exchange -------------------------------------------------------------------------
+
+def export_weather_records_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table written as CSV, read back with its declared schema."""
+    path = f"{new_run_dir(spark, 'export')}/weather_records"
+    export_csv(read_table(spark, tables_dir, "weather_records"), path)
+    return import_csv(spark, path, WEATHER_RECORDS)
+
+
+def hosted_to_local_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "transfer")
+    return transfer_tables(spark, _stored(spark, tables_dir), f"{run}/csv", f"{run}/local")
+
+
+def import_records_csv_into(spark: SparkSession, csv_path: str, table_dir: str) -> DataFrame:
+    """Bulk-load a hosted-store CSV export of observations and append it to the
+    observation table under ``table_dir``; returns the loaded rows."""
+    loaded = load_hosted_records_csv(spark, csv_path).select(*RECORD_COLUMNS)
+    target = table_path(table_dir, "weather_records")
+    loaded.write.mode("append").parquet(target)
+    return loaded

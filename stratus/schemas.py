@@ -169,11 +169,16 @@ CITY_COLUMNS = [f.name for f in CITIES.fields]
 CONDITION_COLUMNS = [f.name for f in WEATHER_CONDITIONS.fields]
 
 # New records joined with their wind rows: what one ingest adds to the fact tables.
-INGESTED_COLUMNS = [
-    "record_id", "wind_id", "city_id", "condition_id", "temperature", "feels_like",
-    "temp_min", "temp_max", "pressure", "humidity", "visibility", "recorded_at",
-    "wind_speed", "wind_deg",
-]
+INGESTED = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("wind_id", T.LongType()),
+    T.StructField("city_id", T.LongType()),
+    T.StructField("condition_id", T.LongType()),
+    *[f for f in WEATHER_RECORDS.fields[3:]],
+    T.StructField("wind_speed", T.DoubleType()),
+    T.StructField("wind_deg", T.IntegerType()),
+])
+INGESTED_COLUMNS = [f.name for f in INGESTED.fields]
 
 
 def ddl(schema: T.StructType) -> str:
