@@ -119,20 +119,23 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_report(classified: DataFrame) -> DataFrame:
-    """One outcome line per request.
+def ingest_report_columns(classified: DataFrame) -> DataFrame:
+    """The outcome line of every classified row, without deduplication.
 
     Columns: seq, request_key, outcome, status_code, city_name, reason.
     """
-    return (
-        classified.select(
-            "seq", "request_key", "outcome", "status_code",
-            F.when(F.col("outcome") == INSERTED, F.col("city_name")).alias("city_name"),
-            "reason",
-        ).dropDuplicates(["seq"])
+    return classified.select(
+        "seq", "request_key", "outcome", "status_code",
+        F.when(F.col("outcome") == INSERTED, F.col("city_name")).alias("city_name"),
+        "reason",
     )
 
 
+def ingest_report(classified: DataFrame) -> DataFrame:
+    """One outcome line per request (per ``seq``)."""
+    return ingest_report_columns(classified).dropDuplicates(["seq"])
+
+
 def observation_time_text(observed: DataFrame) -> DataFrame:
     """Each observation's time as a UTC timestamp and in both stored text forms.
 

@@ -37,6 +37,7 @@ from stratus.sources.csv_io import (
     transfer_tables,
 )
 from stratus.sources.tables import read_table, table_path
+from stratus.streaming import monitors as S
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -343,3 +344,56 @@ def import_records_csv_into(spark: SparkSession, csv_path: str, table_dir: str)
     target = table_path(table_dir, "weather_records")
     loaded.write.mode("append").parquet(target)
     return loaded
+
+
+# --- streams over the landed responses -------------------------------------------------
+
+def _stream_paths(spark: SparkSession, tables_dir: str, label: str) -> S.StreamPaths:
+    run = new_run_dir(spark, label)
+    return S.StreamPaths(
+        landing=table_path(tables_dir, "api_responses"),
+        checkpoint=f"{run}/checkpoint",
+        output=f"{run}/output",
+    )
+
+
+def streaming_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome report a stream over the landed responses has written."""
+    paths = _stream_paths(spark, tables_dir, "stream-report")
+    S.ingest_report_stream(spark, paths)
+    return S.read_report(spark, paths)
+
+
+def streaming_latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, tables_dir, "stream-latest-weather")
+    S.latest_weather_stream(spark, paths)
+    return S.latest_weather_table(spark, paths).current().drop("seq")
+
+
+def streaming_country_condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, tables_dir, "stream-country-conditions")
+    S.country_condition_counts_stream(spark, paths)
+    return S.country_condition_table(spark, paths).current()
+
+
+def streaming_city_peak_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, tables_dir, "stream-peak-wind")
+    S.city_peak_wind_stream(spark, paths)
+    return S.city_peak_wind_table(spark, paths).current()
+
+
+def streaming_dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, tables_dir, "stream-first-arrivals")
+    S.first_arrivals_stream(spark, paths)
+    return S.first_arrivals_table(spark, paths).current().drop("day")
+
+
+def scheduled_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New records with their wind rows after a stream has ingested every landed response."""
+    paths = _stream_paths(spark, tables_dir, "stream-ingest")
+    store = WeatherStore(spark, paths.output, base=tables_dir)
+    S.incremental_ingest_stream(spark, store, paths)
+    ingested = store.outputs("ingested")
+    if ingested is None:
+        return spark.createDataFrame([], INGESTED)
+    return ingested.select(*INGESTED_COLUMNS)
