@@ -41,14 +41,19 @@ def epoch_to_utc(seconds: Column | str) -> Column:
     return F.when(in_range, shifted)
 
 
-def iso_text(ts: Column | str) -> Column:
-    """A UTC wall-clock time as ``YYYY-MM-DDTHH:MM:SS+00:00`` (the hosted store's form)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+def plain_text(ts: Column | str) -> Column:
+    """A UTC wall-clock time as ``YYYY-MM-DD HH:MM:SS`` (the local store's form).
+
+    Rendered by casting, not ``date_format``: the formatter passes through the
+    session time zone, which moves wall times that fall in its daylight-saving gap.
+    """
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
-def plain_text(ts: Column | str) -> Column:
-    """A UTC wall-clock time as ``YYYY-MM-DD HH:MM:SS`` (the local store's form)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+def iso_text(ts: Column | str) -> Column:
+    """A UTC wall-clock time as ``YYYY-MM-DDTHH:MM:SS+00:00`` (the hosted store's form)."""
+    text = plain_text(ts)
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("+00:00"))
 
 
 def _col(c: Column | str) -> Column:

@@ -10,11 +10,10 @@ schema and skip the header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.payload import epoch_to_utc
 from stratus.schemas import STORED_TABLES, WEATHER_RECORDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -62,6 +61,30 @@ def data_lines(spark: SparkSession, path: str, columns: list[str]) -> int:
     return spark.read.text(path).where(F.col("value") != header).count()
 
 
+# ISO-8601 date and time with an optional fraction and an optional offset (Z or +hh:mm).
+_ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def iso_to_utc(text: Column | str) -> Column:
+    """ISO-8601 text with a UTC offset as the UTC wall time it denotes (``TIMESTAMP_NTZ``).
+
+    The local part is read as a wall time and the offset subtracted, all in
+    zone-free arithmetic, so neither the session time zone nor its daylight-saving
+    gaps can shift a value.  No offset means UTC; text that is not ISO-8601 gives NULL.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    part = lambda i: F.regexp_extract(t, _ISO_WITH_OFFSET, i)
+    matched = t.rlike(_ISO_WITH_OFFSET)
+    local = F.concat(part(1), F.lit(" "), part(2)).try_cast("timestamp_ntz")
+    offset = F.regexp_replace(part(3), ":", "")
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(
+        F.length(offset) == 5,
+        sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    return F.when(matched, F.timestamp_add("MINUTE", -minutes, local))
+
+
 def load_hosted_records_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load observation records exported by the hosted store.
 
@@ -73,8 +96,7 @@ def load_hosted_records_csv(spark: SparkSession, path: str) -> DataFrame:
         for f in WEATHER_RECORDS.fields
     ])
     raw = import_csv(spark, path, as_text)
-    instant = F.try_to_timestamp(F.col("recorded_at"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return raw.withColumn("recorded_at", epoch_to_utc(F.unix_seconds(instant)))
+    return raw.withColumn("recorded_at", iso_to_utc("recorded_at"))
 
 
 def transfer_tables(
