@@ -58,16 +58,28 @@ def ingest_batch(
     repeating a stored record or an earlier one of the batch (same city and time)
     is skipped instead of stored again.
     """
+    return ingest_classified(store, R.classify(responses), batch_id, city_policy, dedupe)
+
+
+def ingest_classified(
+    store: WeatherStore,
+    classified: DataFrame,
+    batch_id: str,
+    city_policy: str = UPSERT,
+    dedupe: bool = False,
+) -> BatchResult:
+    """:func:`ingest_batch` for responses that :func:`stratus.operators.responses.classify`
+    has already parsed and classified."""
     if city_policy not in (UPSERT, IGNORE):
         raise ValueError(f"unknown city policy {city_policy!r}")
+    store.refresh()
     if store.committed(batch_id) is not None:
         return BatchResult(batch_id, True, store)
-    spark = responses.sparkSession
     attempt = store.new_attempt(batch_id)
 
-    # 1. One parse, one row per seq, minus requests handled by earlier batches.
-    classified = R.classify(responses).dropDuplicates(["seq"])
-    span = responses.agg(F.min("seq"), F.max("seq")).first()
+    # 1. One row per seq, minus requests handled by earlier batches.
+    span = classified.agg(F.min("seq"), F.max("seq")).first()
+    classified = classified.dropDuplicates(["seq"])
     if span[0] is not None:
         seen = store.processed_seqs(span[0], span[1])
         if seen is not None:
@@ -120,10 +132,24 @@ def ingest_batch(
     return BatchResult(batch_id, False, store)
 
 
-def landing_days(responses: DataFrame) -> list:
-    """UTC calendar days of ``fetched_at`` present in ``responses``, ascending."""
-    rows = responses.select(F.to_date("fetched_at").alias("d")).distinct().collect()
-    return sorted(r.d for r in rows if r.d is not None)
+LANDING_DAY = "landing_day"
+
+
+def stage_by_landing_day(responses: DataFrame, path: str) -> DataFrame:
+    """Classify a backlog once and write it partitioned by the UTC day of ``fetched_at``.
+
+    Each day's batch then reads only its own partition, instead of every day
+    scanning (and parsing) the whole backlog again.
+    """
+    classified = R.classify(responses).withColumn(LANDING_DAY, F.to_date("fetched_at"))
+    classified.write.partitionBy(LANDING_DAY).parquet(path)
+    return classified.sparkSession.read.parquet(path)
+
+
+def landing_days(staged: DataFrame) -> list:
+    """The landing days of a staged backlog, ascending."""
+    rows = staged.select(LANDING_DAY).distinct().collect()
+    return sorted(r[LANDING_DAY] for r in rows if r[LANDING_DAY] is not None)
 
 
 def backfill_by_day(
@@ -134,10 +160,12 @@ def backfill_by_day(
     """Ingest a backlog one landing day at a time, oldest first.
 
     Day n reads only what days before it committed; each day is one committed
-    batch named ``day=YYYY-MM-DD``, so a rerun skips finished days.
+    batch named ``day=YYYY-MM-DD``, so a rerun skips finished days.  Responses
+    without a landing time belong to no day and are not ingested.
     """
+    staged = stage_by_landing_day(responses, store.new_attempt("_backlog"))
     results = []
-    for day in landing_days(responses):
-        day_rows = responses.where(F.to_date("fetched_at") == F.lit(day.isoformat()).cast("date"))
-        results.append(ingest_batch(store, day_rows, f"day={day.isoformat()}", city_policy))
+    for day in landing_days(staged):
+        day_rows = staged.where(F.col(LANDING_DAY) == F.lit(day)).drop(LANDING_DAY)
+        results.append(ingest_classified(store, day_rows, f"day={day.isoformat()}", city_policy))
     return results

@@ -59,6 +59,7 @@ class WeatherStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
+        self._commits: list[Row] | None = None
 
     # --- commit log -------------------------------------------------------------
 
@@ -67,12 +68,22 @@ class WeatherStore:
         return f"{self.root}/commits.parquet"
 
     def commits(self) -> list[Row]:
-        """Committed batches in commit order (a small metadata table)."""
-        try:
-            rows = self.spark.read.schema(COMMIT).parquet(self.commit_log).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: (r.committed_at, r.batch_id))
+        """Committed batches in commit order (a small metadata table).
+
+        Read once and kept until :meth:`refresh` or this store's next commit; a
+        batch calls :meth:`refresh` first, so it sees commits of other writers.
+        """
+        if self._commits is None:
+            try:
+                rows = self.spark.read.schema(COMMIT).parquet(self.commit_log).collect()
+            except AnalysisException:
+                rows = []
+            self._commits = sorted(rows, key=lambda r: (r.committed_at, r.batch_id))
+        return self._commits
+
+    def refresh(self) -> None:
+        """Forget the cached commit log; the next read sees every commit."""
+        self._commits = None
 
     def committed(self, batch_id: str) -> Row | None:
         for row in self.commits():
@@ -93,6 +104,7 @@ class WeatherStore:
         self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(
             self.commit_log
         )
+        self.refresh()
         return row
 
     # --- reading ------------------------------------------------------------------
