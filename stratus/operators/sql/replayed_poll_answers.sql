@@ -1,0 +1,14 @@
+-- One polling round over the poll list answered offline: each entry, in list order,
+-- gets the newest landed answer for its city id (NULL status and body when none
+-- landed); requests are numbered after the landed ones.
+SELECT (SELECT coalesce(max(seq), 0) FROM api_responses)
+           + row_number() OVER (ORDER BY t.position) AS seq,
+       CAST(t.city_id AS VARCHAR) AS request_key,
+       r.status_code,
+       r.body
+FROM poll_targets t
+LEFT JOIN (
+    SELECT request_key, status_code, body,
+           row_number() OVER (PARTITION BY request_key ORDER BY seq DESC) AS rn
+    FROM api_responses
+) r ON r.request_key = CAST(t.city_id AS VARCHAR) AND r.rn = 1

@@ -1,0 +1,10 @@
+-- The outcome line of every request of one replayed polling round.
+WITH polled AS (
+    SELECT a.*, TIMESTAMP '2000-01-01 00:00:00' AS fetched_at
+    FROM ({replayed_poll_answers}) a
+),
+api_responses AS (SELECT * FROM polled)
+SELECT seq, request_key, outcome, status_code,
+       CASE WHEN outcome = 'inserted' THEN city_name END AS city_name,
+       reason
+FROM ({classified_responses}) c
