@@ -284,3 +284,36 @@ def frequency_share(df: DataFrame, column: str) -> DataFrame:
 def _clamp_unit(c: Column) -> Column:
     """Clamp rounding overshoot into [-1, 1]; ``greatest`` skips NULLs, so keep them."""
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
+
+
+def daily_city_weather(records: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per city and UTC day of observation: record count, lowest ``temp_min``, highest
+    ``temp_max`` and mean temperature and humidity; the daily table a dashboard reads.
+
+    Records are first reduced to mergeable partial sums per (city_id, day), so the
+    join with cities sees one row per city and day, and the result equals joining
+    every record first.  Records without a city or time drop out.
+    Columns: city_id, city_name, country, day, record_count, min_temp, max_temp,
+    avg_temperature, avg_humidity.
+    """
+    partial = (
+        records.where(F.col("city_id").isNotNull() & F.col("recorded_at").isNotNull())
+        .groupBy("city_id", F.to_date("recorded_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("temp_min").alias("lo"),
+            F.max("temp_max").alias("hi"),
+            F.sum("temperature").alias("t_sum"),
+            F.count("temperature").alias("t_n"),
+            F.sum(F.col("humidity").cast("bigint")).alias("h_sum"),
+            F.count("humidity").alias("h_n"),
+        )
+    )
+    joined = partial.join(cities.select("city_id", "city_name", "country"), "city_id")
+    return joined.groupBy("city_id", "city_name", "country", "day").agg(
+        F.sum("n").alias("record_count"),
+        F.min("lo").alias("min_temp"),
+        F.max("hi").alias("max_temp"),
+        F.try_divide(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
+        F.try_divide(F.sum("h_sum").cast("double"), F.sum("h_n")).alias("avg_humidity"),
+    )

@@ -170,3 +170,27 @@ def poll_target_coverage(targets: DataFrame, classified: DataFrame) -> DataFrame
         F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"),
         F.coalesce("valid_responses", F.lit(0)).cast("bigint").alias("valid_responses"),
     )
+
+
+# An answer counts as late when it observed the weather over an hour before it landed.
+LATE_AFTER_SECONDS = 3600
+
+
+def observation_lag(classified: DataFrame) -> DataFrame:
+    """How old each city's valid answers were when they landed: seconds from the
+    observation time to the landing time, one answer per ``seq``.
+
+    Columns: city_id, responses, avg_lag_seconds, max_lag_seconds, late_responses.
+    """
+    valid = (
+        classified.where(F.col("outcome") == INSERTED)
+        .select("seq", "city_id", "recorded_at", "fetched_at")
+        .dropDuplicates(["seq"])
+    )
+    lag = F.timestamp_diff("SECOND", F.col("recorded_at"), F.col("fetched_at"))
+    return valid.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.avg(lag).alias("avg_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.count(F.when(lag > LATE_AFTER_SECONDS, F.lit(1))).alias("late_responses"),
+    )

@@ -114,6 +114,10 @@ def country_frequency_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.frequency_share(read_table(spark, tables_dir, "cities"), "country")
 
 
+def daily_city_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_city_weather(*_t(spark, tables_dir, "weather_records", "cities"))
+
+
 def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _register_views(spark, _stored(spark, tables_dir))
 
@@ -153,6 +157,10 @@ def observation_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.observation_time_text(R.parse_observations(_responses(spark, tables_dir)))
 
 
+def observation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.observation_lag(R.classify(_responses(spark, tables_dir)))
+
+
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.ingest_report(R.classify(_responses(spark, tables_dir)))
 
