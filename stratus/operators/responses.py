@@ -55,9 +55,13 @@ def classify(responses: DataFrame) -> DataFrame:
     are meaningful for inserted rows only.  ``body`` is kept for the other two, for
     quarantine, and is NULL on inserted rows.
     """
+    # The parse sits in a one-element generator: the optimizer cannot push a filter
+    # on its output below it, so however callers filter the result, each body is
+    # parsed once (a filter pushed below a plain projection would repeat the parse
+    # for every field the predicate reads).
     parsed = responses.select(
         "seq", "request_key", "status_code", "body", "fetched_at",
-        parse_body("body").alias("_p"),
+        F.explode(F.array(parse_body("body"))).alias("_p"),
     )
     ok = is_ok_status("status_code")
     checked = parsed.select(
