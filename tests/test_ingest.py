@@ -160,3 +160,15 @@ def test_csv_round_trip_is_exact(spark):
     cpath = tempfile.mkdtemp(prefix="csv-") + "/cities"
     export_csv(cities, cpath)
     assert_same_rows(import_csv(spark, cpath, STORED_TABLES["cities"]).collect(), cities.collect())
+
+
+def test_csv_keeps_wall_times_in_a_daylight_saving_gap(spark):
+    # 02:33 on 2024-03-10 does not exist in the session zone (Los Angeles); 01:30 on
+    # 2024-11-03 exists twice there.
+    times = [datetime(2024, 3, 10, 2, 33, 48), datetime(2024, 11, 3, 1, 30, 0)]
+    rows = [(i, 2, 3, 1.0, 1.0, 1.0, 1.0, 1000, 50, 100, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, STORED_TABLES["weather_records"])
+    path = tempfile.mkdtemp(prefix="csv-") + "/weather_records"
+    export_csv(df, path)
+    back = import_csv(spark, path, STORED_TABLES["weather_records"])
+    assert sorted(r.recorded_at for r in back.collect()) == times
