@@ -317,3 +317,43 @@ def daily_city_weather(records: DataFrame, cities: DataFrame) -> DataFrame:
         F.try_divide(F.sum("t_sum"), F.sum("t_n")).alias("avg_temperature"),
         F.try_divide(F.sum("h_sum").cast("double"), F.sum("h_n")).alias("avg_humidity"),
     )
+
+
+# Records further than this many standard deviations from their city's monthly mean
+# temperature count as anomalies.
+ANOMALY_SIGMAS = 3.0
+
+
+def temperature_anomalies(
+    records: DataFrame, cities: DataFrame, sigmas: float = ANOMALY_SIGMAS
+) -> DataFrame:
+    """Records whose temperature lies more than ``sigmas`` sample standard deviations
+    from the mean of their city's calendar month (UTC), with the month's statistics.
+
+    The statistics are mergeable aggregates, so they combine map-side however many
+    rows one city holds; the records then meet one statistics row per city and month.
+    Months with fewer than two readings, or no spread, flag nothing.
+    Columns: record_id, city_id, city_name, country, recorded_at, temperature,
+    month_mean, month_stddev, z_score.
+    """
+    month = F.trunc(F.to_date("recorded_at"), "month")
+    usable = records.where(
+        F.col("city_id").isNotNull()
+        & F.col("recorded_at").isNotNull()
+        & F.col("temperature").isNotNull()
+    ).withColumn("_month", month)
+    stats = usable.groupBy("city_id", "_month").agg(
+        F.avg("temperature").alias("month_mean"),
+        F.stddev_samp("temperature").alias("month_stddev"),
+    ).where(F.col("month_stddev") > 0)
+    z = (F.col("temperature") - F.col("month_mean")) / F.col("month_stddev")
+    flagged = (
+        usable.select("record_id", "city_id", "_month", "recorded_at", "temperature")
+        .join(stats, ["city_id", "_month"])
+        .withColumn("z_score", z)
+        .where(F.abs(F.col("z_score")) > F.lit(sigmas))
+    )
+    return flagged.join(cities.select("city_id", "city_name", "country"), "city_id").select(
+        "record_id", "city_id", "city_name", "country", "recorded_at", "temperature",
+        "month_mean", "month_stddev", "z_score",
+    )

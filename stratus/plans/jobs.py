@@ -118,6 +118,10 @@ def daily_city_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_city_weather(*_t(spark, tables_dir, "weather_records", "cities"))
 
 
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.temperature_anomalies(*_t(spark, tables_dir, "weather_records", "cities"))
+
+
 def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _register_views(spark, _stored(spark, tables_dir))
 
