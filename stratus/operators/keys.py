@@ -44,7 +44,11 @@ def assign_dense_ids(
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket: Column = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    # Any bucket function that never decreases along ``order_col`` numbers correctly,
+    # since each bucket's offset is the count of the buckets before it.  Double
+    # arithmetic keeps that property and cannot overflow, however wide the key span.
+    offset = F.col(order_col).cast("double") - F.lit(float(lo))
+    bucket: Column = F.floor(offset / F.lit(float(width))).cast("bigint")
 
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -41,22 +41,18 @@ def poll_requests(targets: DataFrame, rounds: int = 1, first_seq: int = 1) -> Da
     order, round after round.  Columns: seq, round, position, city_id, request_key."""
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    span = targets.agg(F.min("position"), F.max("position")).first()
-    if span[0] is None:
-        return targets.select(
-            F.lit(None).cast("bigint").alias("seq"), F.lit(0).alias("round"),
-            "position", "city_id", F.col("city_id").cast("string").alias("request_key"),
-        ).limit(0)
-    width = span[1] - span[0] + 1
-    per_round = targets.select(
-        "position", "city_id", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round")
+    ranked = assign_dense_ids(targets.select("position", "city_id"), "position", "_rank")
+    n = targets.count()
+    per_round = ranked.select(
+        "position", "city_id", "_rank",
+        F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"),
     )
-    ordered = per_round.withColumn(
-        "_order", F.col("round").cast("bigint") * F.lit(width) + (F.col("position") - F.lit(span[0]))
-    )
-    numbered = assign_dense_ids(ordered, "_order", "seq", start=first_seq - 1)
-    return numbered.select(
-        "seq", "round", "position", "city_id", F.col("city_id").cast("string").alias("request_key")
+    # Positions are ranked densely first, so the numbering cannot overflow however
+    # sparse the positions are.
+    seq = F.lit(first_seq - 1) + F.col("round").cast("bigint") * F.lit(n) + F.col("_rank")
+    return per_round.select(
+        seq.alias("seq"), "round", "position", "city_id",
+        F.col("city_id").cast("string").alias("request_key"),
     )
 
 

@@ -61,3 +61,13 @@ def test_poll_round_reports_every_request(spark, scale):
     want = duck(folder).execute(reference_sql("replayed_poll_report")).fetchall()
     assert_same_rows(got.collect(), want)
     assert got.count() == read_table(spark, folder, "poll_targets").count()
+
+
+def test_sparse_positions_number_without_overflow(spark):
+    targets = spark.createDataFrame(
+        [(-(2**62), 4), (2**62, 6)], "position long, city_id long"
+    )
+    got = FX.poll_requests(targets, rounds=3, first_seq=1).orderBy("seq").collect()
+    assert [(r.seq, r.round, r.city_id) for r in got] == [
+        (1, 0, 4), (2, 0, 6), (3, 1, 4), (4, 1, 6), (5, 2, 4), (6, 2, 6)
+    ]
