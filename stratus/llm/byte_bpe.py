@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Pre-tokens a worker remembers; the memory of a long run of new words stays bounded.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -70,34 +70,38 @@ def model_from_ranks(pieces: list[bytes]) -> bytes:
 
 
 class PreTokenIds(dict):
-    """Ids of each pre-token, encoded when first asked for."""
+    """The ids of each pre-token as bytes, encoded when first asked for."""
 
     def __init__(self, model: bytes):
         super().__init__()
         self._encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
         self._characters = dict(enumerate(byte_characters()))
 
-    def __missing__(self, token: str) -> list[int]:
-        ids = self._encode(token.encode().decode("latin-1").translate(self._characters))
+    def __missing__(self, token: str) -> bytes:
+        characters = token.encode().decode("latin-1").translate(self._characters)
+        ids = np.array(self._encode(characters), np.int32).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[token] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def pre_token_ids(model: bytes) -> PreTokenIds:
+    """Shared by the tasks that a worker runs one after the other."""
+    return PreTokenIds(model)
+
+
 def encoded(text: Column, model: bytes, pattern: str = PATTERN) -> Column:
     """The token ids of ``text`` as an array of integers."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, PreTokenIds(model)
+        split, known = regex.compile(pattern).findall, pre_token_ids(model)
         for batch in batches:
-            rows = [
-                np.fromiter(chain.from_iterable(map(known.__getitem__, split(t.as_py() or ""))), np.int32)
-                for t in batch
-            ]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.empty(0, np.int32)]))
+            rows = [b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in batch]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
     return encode(text)
 

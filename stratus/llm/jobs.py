@@ -11,8 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import byte_bpe, language_id, line_cleaning, mixing, sharding
-
+from stratus.llm import (
+    byte_bpe,
+    chosen_path,
+    collision_counting,
+    id_planes,
+    language_id,
+    line_cleaning,
+    mixing,
+    sharding,
+    token_transducer,
+)
+from stratus.session import new_run_dir
+
+END_ID = 1
+CONTEXT_TOKENS = 4096
 SHARDS = 40
 #: Labels of every fourth document are kept from training, to measure accuracy.
 FOLDS, HELD_OUT = 4, 2
@@ -26,6 +39,32 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def packed_id_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as planes, read them back, and checksum each document."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = new_run_dir(spark, "token-ids")
+    id_planes.write_ids(table(spark, folder, "documents"), path, definition, END_ID)
+    return id_planes.read_ids(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds the context."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_transducer.count_tokens(table(spark, folder, "documents"), model, CONTEXT_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return collision_counting.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their word pairs."""
+    return chosen_path.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
 def encoded_text_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and checksums of each document's byte-level BPE ids and decoded bytes."""
     pieces = byte_bpe.read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
