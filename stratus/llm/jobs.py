@@ -19,6 +19,7 @@ from stratus.llm import (
     language_id,
     line_cleaning,
     mixing,
+    repeated_passages as passages,
     sharding,
     token_transducer,
 )
@@ -60,6 +61,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return collision_counting.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the passages of earlier ones."""
+    kept = passages.without_repeats(table(spark, folder, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their word pairs."""
     return chosen_path.near_duplicates(table(spark, folder, "documents"), words=2)
