@@ -2,6 +2,7 @@ import os
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from stratus.llm import byte_bpe
 
@@ -31,10 +32,17 @@ def test_every_letter_splits_as_in_the_library(spark, pieces):
     library = expected(pieces)
     points = [c for c in range(0x3000) if not 0xD800 <= c < 0xE000]
     texts = ["".join(f"a{chr(c)}1 {chr(c)} " for c in points[i : i + 64]) for i in range(0, len(points), 64)]
+    texts += [t[:-1] for t in texts[:4]]  # Latin-1 only, with odd endings
     for row in byte_bpe.encode_documents(text_table(spark, texts), pieces).collect():
         assert row.ids == library.encode_ordinary(row.text), hex(ord(row.text[1]))
 
 
+def test_stored_ids_decode(spark, pieces):
+    model = byte_bpe.model_from_ranks(pieces)
+    stored = byte_bpe.encode_documents(text_table(spark), pieces).withColumn("decoded", byte_bpe.decoded(F.col("ids"), model))
+    assert all(bytes(r.decoded) == (r.text or "").encode() for r in stored.collect())
+
+
 def test_empty_table_and_name_clash(spark, pieces):
     docs = text_table(spark, []).withColumnRenamed("lang", "ids")
     out = byte_bpe.encode_documents(docs, pieces)
