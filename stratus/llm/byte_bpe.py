@@ -14,7 +14,8 @@ a null id list decodes to no bytes; an existing column of the output's name is r
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +30,14 @@ from sentencepiece import sentencepiece_model_pb2 as spm
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: The same for texts of Latin-1 characters, which the standard library splits much faster.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+LATIN_PATTERN = (
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
+    rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
 #: Pre-tokens a worker remembers; the memory of a long run of new words stays bounded.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -92,18 +99,20 @@ def pre_token_ids(model: bytes) -> PreTokenIds:
     return PreTokenIds(model)
 
 
-def encoded(text: Column, model: bytes, pattern: str = PATTERN) -> Column:
-    """The token ids of ``text`` as an array of integers."""
+def splitter() -> Callable[[str], list[str]]:
+    """Splits a text into pre-tokens."""
+    latin, every = re.compile(LATIN_PATTERN).findall, regex.compile(PATTERN).findall
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, pre_token_ids(model)
-        for batch in batches:
-            rows = [b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in batch]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+    def split(text: str) -> list[str]:
+        return latin(text) if text.isascii() or max(text) <= "\xff" else every(text)
+
+    return split
 
-    return encode(text)
+
+def piece_bytes(model: bytes) -> list[bytes]:
+    """The bytes of each id: the inverse of the pieces' characters."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    return [bytes(map(byte_of.__getitem__, p.piece)) for p in spm.ModelProto.FromString(model).pieces[:-1]]
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -111,20 +120,30 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        proto = spm.ModelProto.FromString(model)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        known = [bytes(map(byte_of.__getitem__, p.piece)) for p in proto.pieces[:-1]]
+        known = piece_bytes(model)
         for batch in batches:
-            yield pa.array(
-                [b"".join(map(known.__getitem__, row.as_py() or ())) for row in batch], pa.binary()
-            )
+            yield pa.array([b"".join(map(known.__getitem__, row.as_py() or ())) for row in batch], pa.binary())
 
     return decode(ids)
 
 
+def coded(text: Column, model: bytes) -> Column:
+    """A struct of the token ``ids`` of ``text`` and the bytes ``decoded`` from them."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        split, known, pieces = splitter(), pre_token_ids(model), piece_bytes(model)
+        for batch in batches:
+            rows = [b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in batch]
+            back = [b"".join(map(pieces.__getitem__, np.frombuffer(row, np.int32).tolist())) for row in rows]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+            yield pa.StructArray.from_arrays([ids, pa.array(back, pa.binary())], ["ids", "decoded"])
+
+    return encode(text)
+
+
 def encode_documents(docs: DataFrame, pieces: list[bytes], text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` (array of integers) and ``decoded`` (the bytes they stand for)."""
-    model = model_from_ranks(pieces)
-    return docs.withColumn("ids", encoded(F.col(text), model)).withColumn(
-        "decoded", decoded(F.col("ids"), model)
-    )
+    both = docs.withColumn("_coded", coded(F.col(text), model_from_ranks(pieces)))
+    return both.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

@@ -5,10 +5,12 @@ several independent trees it descends by its own tokens: the path so far chooses
 token comes next, and that token's value chooses the child.  Similar documents tend to
 share all their steps, others part early.  A node's documents are compared:
 
-1. with the node's smallest document, its pivot; those linked to it are one component and
-   need no comparing among themselves, however many they are;
-2. every remaining document with all others of the node.  Where that is too much work the
-   node branches deeper first; at the last depth it is done whatever the size.
+1. with two pivots, the node's smallest document and, in a large node, one drawn for the
+   tree.  Over all trees this makes most of a group one component, however large it is, and
+   documents of one component need no comparing among themselves;
+2. every document outside the node's largest component with all of other components.  Where
+   that is too much work the node branches deeper first; at the last depth it is done
+   whatever the size.
 
 Pairs whose summaries agree enough are confirmed on the full sets.  Documents with equal
 sets are joined beforehand and take part once.  The number of trees follows from the recall
@@ -24,6 +26,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,10 @@ from pyspark.sql import functions as F
 from stratus.llm.components import components
 from stratus.session import materialize, new_run_dir
 
-TOKENS = 96
+TOKENS = 160
 DEPTHS = (4, 8, 12)
+#: Documents in a node from which on it has a second pivot.
+LARGE_NODE = 8
 #: Comparisons within a node beyond which it branches deeper.
 NODE_WORK = 250_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -126,8 +131,8 @@ def near_duplicates(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     threshold = percent / 100
     trees = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTHS[0]))
-    # Five standard deviations of the estimate below the threshold.
-    likely = threshold - 5 * math.sqrt(threshold * (1 - threshold) / TOKENS)
+    # Four standard deviations of the estimate below the threshold.
+    likely = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
 
     own = texts.select("doc_id", shingle_set(F.col("text"), words).alias("shingles"))
     summarised = own.withColumn("s", summary(F.col("shingles")))
@@ -145,7 +150,9 @@ def near_duplicates(
         reached = reached.select("doc_id", "n.tree", "n.node")
         if active is not None:
             reached = reached.join(active, ["doc_id", "tree"], "left_semi")
-        shared = reached.groupBy("tree", "node").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+        shared = reached.groupBy("tree", "node").agg(
+            F.min("doc_id").alias("pivot"), F.min_by("doc_id", F.xxhash64("doc_id", "tree")).alias("drawn"), F.count("*").alias("size")
+        ).where("size > 1")
         placed = materialize(reached.join(shared, ["tree", "node"]), f"{path}/placed-{depth}")
         if sets is None:
             wanted = placed.select("doc_id").distinct()
@@ -154,35 +161,39 @@ def near_duplicates(
                 .select("doc_id", shingle_set(F.col("text"), words).alias("shingles")), f"{path}/sets",
             )
 
-        # 1. Every document with its node's pivot.
-        pairs = placed.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+        # 1. Every document with its node's pivots.
+        pivots = placed.select("doc_id", F.explode(F.array(
+            "pivot", F.when(F.col("size") >= LARGE_NODE, F.col("drawn")))).alias("pivot")).where("doc_id <> pivot")
+        pairs = pivots.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
         one, other = (single.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
         alike = pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
-        found = materialize(confirmed(alike, sets, percent), f"{path}/to-pivot-{depth}")
-        links.append(found)
-
-        # 2. The rest with all others of their node.
-        rest = placed.where("doc_id <> pivot and size > 2").join(
-            found.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id")), ["pivot", "doc_id"], "left_anti")
-        rest = materialize(rest.select("tree", "node", "doc_id", "size"), f"{path}/rest-{depth}")
+        links.append(materialize(confirmed(alike, sets, percent), f"{path}/to-pivots-{depth}"))
+
+        # 2. Those outside the node's largest component with all that are apart from them.
+        groups = components(reduce(DataFrame.union, links))
+        grouped = placed.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        grouped = grouped.select("tree", "node", "doc_id", "size", "pivot", F.coalesce("component", "doc_id").alias("component"))
+        largest = (
+            grouped.groupBy("tree", "node", "component").agg(F.count("*").alias("members"))
+            .groupBy("tree", "node").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
+        )
+        grouped = materialize(grouped.join(largest, ["tree", "node"]), f"{path}/grouped-{depth}")
+        rest = grouped.where("component <> main")
         if rest.isEmpty():
             break
-        deeper = rest.groupBy("tree", "node", "size").count().where(F.col("count") * F.col("size") > NODE_WORK)
         if depth != DEPTHS[-1]:
+            deeper = rest.groupBy("tree", "node", "size").count().where(F.col("count") * F.col("size") > NODE_WORK)
             rest = rest.join(deeper, ["tree", "node"], "left_anti")
-            active = materialize(placed.join(deeper.select("tree", "node"), ["tree", "node"], "left_semi").select("doc_id", "tree"), f"{path}/deeper-{depth}")
-        left = rest.join(other.withColumnRenamed("b", "doc_id"), "doc_id").select("tree", "node", F.col("doc_id").alias("b"), "of_b")
-        all_others = placed.where("doc_id <> pivot").join(rest.select("tree", "node").distinct(), ["tree", "node"], "left_semi")
-        all_others = all_others.join(one.withColumnRenamed("a", "doc_id"), "doc_id").select("tree", "node", F.col("doc_id").alias("a"), "of_a")
-        met = left.join(all_others, ["tree", "node"]).where((F.col("a") != F.col("b")) & (agreement("of_a", "of_b") >= likely))
+            active = materialize(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id", "tree"), f"{path}/deeper-{depth}")
+        apart = rest.select("tree", "node", F.col("doc_id").alias("b"), F.col("component").alias("group_b")).join(other, "b")
+        nearby = grouped.join(rest.select("tree", "node").distinct(), ["tree", "node"], "left_semi").where("doc_id <> pivot")
+        nearby = nearby.select("tree", "node", F.col("doc_id").alias("a"), F.col("component").alias("group_a")).join(one, "a")
+        met = apart.join(nearby, ["tree", "node"]).where((F.col("group_a") != F.col("group_b")) & (agreement("of_a", "of_b") >= likely))
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links.append(materialize(confirmed(met, sets, percent), f"{path}/others-{depth}"))
-        if active is None or active.isEmpty():
+        if depth == DEPTHS[-1] or active.isEmpty():
             break
 
-    every = links[0]
-    for more in links[1:]:
-        every = every.union(more)
-    groups = components(every).withColumnRenamed("node", "first")
+    groups = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "first")
     grouped = members.join(groups, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
     return grouped.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -33,7 +33,7 @@ BLOCK_SCHEMA = (
     " parts array<struct<row:long,doc_id:long,first:long,part:int,whole:boolean,n_ids:int>>"
 )
 #: Words a worker remembers, so that its memory stays bounded.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Text between white space, less a full stop or comma after a plain word.  The tokenizer
 #: never joins across these places, so each piece can be encoded on its own.
 PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^ \t\n\r.,])|[^ \t\n\r]+")

@@ -23,6 +23,7 @@ from stratus.llm import (
     sharding,
     token_transducer,
 )
+from stratus.llm.batches import limit_batches
 from stratus.session import new_run_dir
 
 END_ID = 1
@@ -33,6 +34,7 @@ FOLDS, HELD_OUT = 4, 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

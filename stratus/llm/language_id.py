@@ -28,7 +28,7 @@ LONGEST = 3
 
 def letter_codes() -> np.ndarray:
     """For each code point itself if it is a letter, else a space."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint64)
+    return np.fromiter((c if chr(c).isalpha() else 32 for c in range(0x110000)), np.uint64, 0x110000)
 
 
 def ngrams(text: str, letters: np.ndarray) -> np.ndarray:

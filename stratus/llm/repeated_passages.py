@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-GRAM = 12
+GRAM = 10
 #: Bytes of text handled at once by a task, and bytes of runs meant for one range.
 PIECE, RANGE = 1 << 22, 12 << 20
 #: Bytes of runs made from one byte of text, about.
@@ -38,25 +38,21 @@ SAMPLE_TEXTS = 2000
 BASE = 0x9E3779B97F4A7C15
 
 
-def powers(data: np.ndarray) -> dict[int, np.ndarray]:
-    """Hashes of all grams of 1, 2, 4 ... 32 bytes."""
-    out, size = {1: data.astype(np.uint64) + np.uint64(1)}, 1
-    while size < 32 and len(out[size]) > size:
-        whole = out[size]
-        out[2 * size] = whole[:-size] * np.uint64(pow(BASE, size, 2**64)) + whole[size:]
-        size *= 2
-    return out
-
-
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A scattered hash of every gram of ``size`` bytes, put together from powers of two."""
     if len(data) < size:
         return np.empty(0, np.uint64)
-    known, total, at = powers(data), np.zeros(len(data) - size + 1, np.uint64), 0
-    for part in (32, 16, 8, 4, 2, 1):
+    count, total, at = len(data) - size + 1, None, 0
+    whole, part = data.astype(np.uint64) + np.uint64(1), 1
+    while True:
         if size & part:
-            total = total * np.uint64(pow(BASE, part, 2**64)) + known[part][at : at + len(total)]
+            own = whole[at : at + count]
+            total = own.copy() if total is None else total * np.uint64(pow(BASE, part, 2**64)) + own
             at += part
+        if at == size:
+            break
+        whole = whole[:-part] * np.uint64(pow(BASE, part, 2**64)) + whole[part:]
+        part *= 2
     total ^= total >> np.uint64(31)
     total *= np.uint64(0xBF58476D1CE4E5B9)
     total ^= total >> np.uint64(29)
@@ -129,15 +125,27 @@ def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
-RUNS = "range int, runs int, tokens binary, keys binary, starts binary, sizes binary, bytes binary"
+def packed(numbers: np.ndarray) -> bytes:
+    """Differences of neighbouring numbers in byte planes, which compress well."""
+    planes = np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
+
+
+#: One row for each piece of text and range; ``bytes`` is null where the spans are decided.
+RUNS = "range int, keys binary, starts binary, sizes binary, bytes binary"
 
 
 def _send(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = [c.split()[0] for c in RUNS.split(", ")]
-    types = [pa.int32(), pa.int32()] + [pa.binary()] * 5
+    types = [pa.int32()] + [pa.binary()] * 4
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             for data, ends, keys, offsets in pieces(batch.column(1), batch.column(0).to_numpy()):
                 start, count, token = runs(data, ends)
@@ -158,13 +166,13 @@ def _send(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 kept, place = kept[np.argsort(place, kind="stable")], np.sort(place)
                 cuts = np.flatnonzero(np.diff(place)) + 1
                 rows = [
-                    [int(places[0]), len(own), token[own].tobytes(), key[own].tobytes(), at[own].tobytes(),
-                     (count[own] + LENGTH - 1).tobytes(), pack(gathered(data, start[own], count[own] + LENGTH - 1).tobytes())]
+                    [int(places[0]), packed(key[own]), packed(at[own]), packed(count[own] + LENGTH - 1),
+                     pack(gathered(data, start[own], count[own] + LENGTH - 1).tobytes())]
                     for own, places in zip(np.split(kept, cuts), np.split(place, cuts)) if len(own)
                 ]
                 # What is already decided travels along with no bytes, spread over the ranges.
                 if len(found[0]):
-                    rows.append([int(found[0][0] % (len(splitters) + 1)), 0, b"", found[0].tobytes(), found[1].tobytes(), found[2].tobytes(), b""])
+                    rows.append([int(found[0][0] % (len(splitters) + 1)), *map(packed, found), None])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return send
@@ -172,22 +180,26 @@ def _send(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 def repeats(table: pa.Table) -> pa.Table:
     """The spans of one range whose strings an earlier document holds."""
-    decided = [r for r in table.select(["runs", "keys", "starts", "sizes"]).to_pylist() if not r["runs"]]
-    table = table.filter(pa.compute.greater(table["runs"], 0))
+    open_ = table.filter(table["bytes"].is_valid())
+    decided = table.filter(table["bytes"].is_null())
 
-    def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    def column(rows: pa.Table, name: str) -> np.ndarray:
+        return np.concatenate([unpacked(v) for v in rows[name].to_pylist()] + [np.empty(0, np.int64)])
 
-    token, key, at, size = column("tokens", np.uint64), column("keys", np.int64), column("starts", np.int64), column("sizes", np.int64)
+    key, at, size = (column(open_, c) for c in ("keys", "starts", "sizes"))
     unpack = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(map(unpack, table["bytes"].to_pylist())), np.uint8)
+    data = np.frombuffer(b"".join(map(unpack, open_["bytes"].to_pylist())), np.uint8)
     begin = np.cumsum(size) - size
+    grams = gram_hashes(data, GRAM)
+    across = ((begin + size)[:-1, None] - np.arange(1, GRAM)).ravel()
+    grams[across] = np.uint64(2**64 - 1)  # grams that reach into the next run
+    token = np.minimum.reduceat(grams, begin) if len(begin) else grams
     # Tokens that only one document holds need no comparing.
     order = np.lexsort((key, token))
     fresh = np.flatnonzero(np.append(True, np.diff(token[order]) != 0)) if len(order) else order
     several = key[order][fresh] != key[order][np.append(fresh[1:], len(order)) - 1] if len(order) else fresh
     own = np.sort(order[np.repeat(several, np.diff(np.append(fresh, len(order))))]) if len(order) else order
-    found = [[np.frombuffer(r[c], np.int64) for c in ("keys", "starts", "sizes")] for r in decided]
+    found = [[column(decided, c) for c in ("keys", "starts", "sizes")]]
     if len(own):
         data, size, key, at = gathered(data, begin[own], size[own]), size[own], key[own], at[own]
         begin, count = np.cumsum(size) - size, size - LENGTH + 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import byte_bpe, chosen_path, language_id, mixing, repeated_passages
+from stratus.llm.batches import limit_batches
 from stratus.llm.jobs import tokenizer_file
 
 #: A small source is read at most this often.
@@ -22,12 +23,14 @@ MOST_REPEATS = 2.0
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no recognisable language."""
+    limit_batches(spark)
     found = docs.withColumn("_found", language_id.language_of(F.col("text"), language_id.learn_profiles(docs)))
     return found.where(F.col("_found.lang_pred") != language_id.UNKNOWN).drop("_found")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest document of each group that shares most five-word shingles."""
+    limit_batches(spark)
     dropped = chosen_path.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -37,6 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a cut runs through is removed whole, as are replacement characters.
     """
+    limit_batches(spark)
     texts = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     spans = repeated_passages.repeated_spans(texts.where("key is not null")).withColumnsRenamed({"key": "doc_id", "found": "_found"})
     body = F.coalesce("text", F.lit("")).cast("binary")
@@ -53,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, checked by decoding them again."""
+    limit_batches(spark)
     pieces = byte_bpe.read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode_documents(docs.select("doc_id", "source", "text"), pieces)
     return encoded.select("doc_id", "source", "ids", (F.col("decoded") == F.col("text").cast("binary")).alias("exact"))

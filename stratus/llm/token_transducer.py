@@ -31,7 +31,7 @@ from sentencepiece import sentencepiece_model_pb2 as spm
 MARK = "▁"  # stands for a space, and opens a word
 CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 #: States and chunks a worker remembers, and the longest chunk worth remembering.
-MOST_STATES, REMEMBERED, LONGEST = 300_000, 600_000, 48
+MOST_STATES, REMEMBERED, LONGEST = 200_000, 400_000, 48
 
 
 class Transducer:
