@@ -31,6 +31,7 @@ LENGTH = 50
 GRAM = 10
 #: Bytes of text handled at once by a task, and bytes of runs meant for one range.
 PIECE, RANGE = 1 << 22, 12 << 20
+SLICE = 1 << 16
 #: Bytes of runs made from one byte of text, about.
 SPREAD = 3.5
 SAMPLE_TEXTS = 2000
@@ -38,25 +39,33 @@ SAMPLE_TEXTS = 2000
 BASE = 0x9E3779B97F4A7C15
 
 
+def sliced(work: Callable[[np.ndarray], np.ndarray], data: np.ndarray, reach: int) -> np.ndarray:
+    """``work`` for every stretch of ``reach`` bytes, done in slices that fit a CPU's cache."""
+    count = len(data) - reach + 1
+    parts = [work(data[start : min(start + SLICE, count) + reach - 1]) for start in range(0, count, SLICE)]
+    return np.concatenate([*parts, np.empty(0, np.uint64)])
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A scattered hash of every gram of ``size`` bytes, put together from powers of two."""
-    if len(data) < size:
-        return np.empty(0, np.uint64)
-    count, total, at = len(data) - size + 1, None, 0
-    whole, part = data.astype(np.uint64) + np.uint64(1), 1
-    while True:
-        if size & part:
-            own = whole[at : at + count]
-            total = own.copy() if total is None else total * np.uint64(pow(BASE, part, 2**64)) + own
-            at += part
-        if at == size:
-            break
-        whole = whole[:-part] * np.uint64(pow(BASE, part, 2**64)) + whole[part:]
-        part *= 2
-    total ^= total >> np.uint64(31)
-    total *= np.uint64(0xBF58476D1CE4E5B9)
-    total ^= total >> np.uint64(29)
-    return total
+
+    def hashes(data: np.ndarray) -> np.ndarray:
+        count, total, at = len(data) - size + 1, np.uint64(0), 0
+        whole, part = data.astype(np.uint64) + np.uint64(1), 1
+        while True:
+            if size & part:
+                total = total * np.uint64(pow(BASE, part, 2**64)) + whole[at : at + count]
+                at += part
+            if at == size:
+                break
+            whole = whole[:-part] * np.uint64(pow(BASE, part, 2**64)) + whole[part:]
+            part *= 2
+        total ^= total >> np.uint64(31)
+        total *= np.uint64(0xBF58476D1CE4E5B9)
+        total ^= total >> np.uint64(29)
+        return total
+
+    return sliced(hashes, data, size)
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,7 +106,7 @@ def joined(parts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of suffixes, and token of each run of suffixes with one token."""
-    token = lowest(gram_hashes(data, GRAM), LENGTH - GRAM + 1)
+    token = sliced(lambda part: lowest(gram_hashes(part, GRAM), LENGTH - GRAM + 1), data, LENGTH)
     inside = np.ones(len(token) + 1, bool)
     cut = (ends[:-1, None] - np.arange(1, LENGTH)).ravel()  # strings from here would cross into the next text
     inside[cut] = False
@@ -190,10 +199,9 @@ def repeats(table: pa.Table) -> pa.Table:
     unpack = zstandard.ZstdDecompressor().decompress
     data = np.frombuffer(b"".join(map(unpack, open_["bytes"].to_pylist())), np.uint8)
     begin = np.cumsum(size) - size
-    grams = gram_hashes(data, GRAM)
-    across = ((begin + size)[:-1, None] - np.arange(1, GRAM)).ravel()
-    grams[across] = np.uint64(2**64 - 1)  # grams that reach into the next run
-    token = np.minimum.reduceat(grams, begin) if len(begin) else grams
+    # Every suffix of a run has the run's token, so the first one tells it.
+    heads = gathered(data, begin, np.full(len(begin), LENGTH))
+    token = gram_hashes(heads, GRAM)[LENGTH * np.arange(len(begin))[:, None] + np.arange(LENGTH - GRAM + 1)].min(axis=1) if len(begin) else begin
     # Tokens that only one document holds need no comparing.
     order = np.lexsort((key, token))
     fresh = np.flatnonzero(np.append(True, np.diff(token[order]) != 0)) if len(order) else order
