@@ -21,6 +21,7 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # Observation times that a TIMESTAMP can hold: 0001-01-01 to 9999-12-31, as epoch seconds.
@@ -33,6 +34,21 @@ def parse_body(body: Column | str) -> Column:
     return F.from_json(_col(body), PAYLOAD, PARSE_OPTIONS)
 
 
+def is_one_value(body: Column | str) -> Column:
+    """Whether the text holds one JSON value and nothing after it."""
+    length = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]")))
+    return F.coalesce(length == 1, F.lit(False))
+
+
+def _is_text(value: Column) -> Column:
+    """Whether a variant is a JSON string or null; true for a missing one."""
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+
+
+def _text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
+
+
 def epoch_to_utc(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
     s = _col(seconds)
@@ -86,7 +102,7 @@ def reject_reason(body: Column | str, parsed: Column | str) -> Column:
 
     checks: list[tuple[Column, str]] = [
         (b.isNull(), "body is NULL"),
-        (p.isNull() | (corrupt & F.json_object_keys(b).isNull()), "body is not a JSON object"),
+        (p.isNull() | ~is_one_value(b) | (corrupt & F.json_object_keys(b).isNull()), "body is not a JSON object"),
         (~present(p["id"], b, "id"), "missing id"),
         (~present(p["dt"], b, "dt"), "missing dt"),
         (~present(p["name"], b, "name"), "missing name"),
@@ -99,7 +115,9 @@ def reject_reason(body: Column | str, parsed: Column | str) -> Column:
         (~present(p["main"][m], main_text, m), f"missing main.{m}") for m in MAIN_MEASUREMENTS
     ]
     checks += [
-        (corrupt, "a used value has the wrong type"),
+        (corrupt | ~(_is_text(p["name"]) & _is_text(p["sys"]["country"])), "a used value has the wrong type"),
+        (~(_is_text(first["main"]) & _is_text(first["description"]) & _is_text(first["icon"])),
+         "a used value has the wrong type"),
         (p["id"].isNull(), "id is NULL"),
         (p["dt"].isNull(), "dt is NULL"),
         (~p["dt"].between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), "dt is out of range"),
@@ -130,13 +148,13 @@ def observation_columns(parsed: Column | str) -> list[Column]:
     main = p["main"]
     return [
         p["id"].alias("city_id"),
-        p["name"].alias("city_name"),
-        p["sys"]["country"].alias("country"),
+        _text(p["name"]).alias("city_name"),
+        _text(p["sys"]["country"]).alias("country"),
         coordinate(p["coord"]["lat"]).alias("latitude"),
         coordinate(p["coord"]["lon"]).alias("longitude"),
-        first["main"].alias("main"),
-        first["description"].alias("description"),
-        first["icon"].alias("icon"),
+        _text(first["main"]).alias("main"),
+        _text(first["description"]).alias("description"),
+        _text(first["icon"]).alias("icon"),
         main["temp"].alias("temperature"),
         main["feels_like"].alias("feels_like"),
         main["temp_min"].alias("temp_min"),

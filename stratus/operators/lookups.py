@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.functions.payload import is_one_value
+
 _CORRUPT = "_corrupt_record"
 _ID_ONLY = T.StructType([
     T.StructField("id", T.LongType()),
@@ -19,13 +21,15 @@ _ID_ONLY = T.StructType([
 _COUNTRY_ONLY = T.StructType([
     T.StructField("sys", T.StructType([T.StructField("country", T.StringType())])),
 ])
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+}
 
 
 def _answer_id(body: Column) -> Column:
     """The body's top-level integer id; NULL when the body is not such an object."""
     p = F.from_json(body, _ID_ONLY, _OPTIONS)
-    return F.when(p[_CORRUPT].isNull(), p["id"])
+    return F.when(p[_CORRUPT].isNull() & is_one_value(body), p["id"])
 
 
 def with_resolution(lookups: DataFrame) -> DataFrame:

@@ -56,9 +56,10 @@ def ingest_batch(
     ``city_policy`` is ``'upsert'`` (latest response replaces every attribute) or
     ``'ignore'`` (a stored city never changes).  With ``dedupe`` an observation
     repeating a stored record or an earlier one of the batch (same city and time)
-    is skipped instead of stored again.
+    is skipped instead of stored again; it still updates its city.
     """
-    return ingest_classified(store, R.classify(responses), batch_id, city_policy, dedupe)
+    span = responses.agg(F.min("seq"), F.max("seq")).first()
+    return ingest_classified(store, R.classify(responses), batch_id, city_policy, dedupe, span)
 
 
 def ingest_classified(
@@ -67,9 +68,11 @@ def ingest_classified(
     batch_id: str,
     city_policy: str = UPSERT,
     dedupe: bool = False,
+    span: tuple | None = None,
 ) -> BatchResult:
     """:func:`ingest_batch` for responses that :func:`stratus.operators.responses.classify`
-    has already parsed and classified."""
+    has already parsed and classified.  ``span`` is their lowest and highest ``seq``; give it
+    where finding it from ``classified`` would parse every body once more."""
     if city_policy not in (UPSERT, IGNORE):
         raise ValueError(f"unknown city policy {city_policy!r}")
     store.refresh()
@@ -78,7 +81,7 @@ def ingest_classified(
     attempt = store.new_attempt(batch_id)
 
     # 1. One row per seq, minus requests handled by earlier batches.
-    span = classified.agg(F.min("seq"), F.max("seq")).first()
+    span = span or classified.agg(F.min("seq"), F.max("seq")).first()
     classified = classified.dropDuplicates(["seq"])
     if span[0] is not None:
         seen = store.processed_seqs(span[0], span[1])
@@ -91,14 +94,14 @@ def ingest_classified(
     R.quarantine(staged).write.parquet(table_path(attempt, "quarantine"))
 
     # 3. Dimensions.
-    obs = staged.where(F.col("outcome") == R.INSERTED).select(*OBSERVATION_COLUMNS)
+    obs = valid = staged.where(F.col("outcome") == R.INSERTED).select(*OBSERVATION_COLUMNS)
     if dedupe:
         obs = materialize(
             X.skip_repeated_observations(obs, store.table("weather_records")),
             f"{attempt}/_kept.parquet",
         )
     cities = store.table("cities")
-    merged = D.upsert_cities(cities, obs) if city_policy == UPSERT else D.insert_ignore_cities(cities, obs)
+    merged = D.upsert_cities(cities, valid) if city_policy == UPSERT else D.insert_ignore_cities(cities, valid)
     merged.select(*CITY_COLUMNS).write.parquet(table_path(attempt, "cities"))
     conditions = materialize(
         D.get_or_create_conditions(store.table("weather_conditions"), obs).select(*CONDITION_COLUMNS),

@@ -36,7 +36,6 @@ from stratus.sources.csv_io import (
     load_hosted_records_csv,
     transfer_tables,
 )
-from stratus.sources import fetch as FX
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming import monitors as S
 
@@ -253,37 +252,6 @@ def assign_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_dense_ids(obs.select("seq"), "seq", "record_id", start=start)
 
 
-# --- polling ------------------------------------------------------------------------
-
-def _next_seq(landed: DataFrame) -> int:
-    return max_key(landed, "seq") + 1
-
-
-def fetch_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One polling round over the poll list, numbered after the landed requests.
-
-    Answered offline from the landed responses (the newest answer per city id);
-    pass :class:`stratus.sources.fetch.HttpTransport` to
-    :func:`stratus.sources.fetch.fetch_observations` to ask the live service.
-    """
-    landed = _responses(spark, tables_dir)
-    targets = read_table(spark, tables_dir, "poll_targets")
-    return FX.replay_answers(targets, landed, rounds=1, first_seq=_next_seq(landed))
-
-
-def collector_poll_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Poll every listed city once, store the answers in the four tables and report
-    each request.
-
-    The answers are landed (written) before the ingest reads them, so a retried
-    stage re-reads the same answers instead of polling again.
-    """
-    run = new_run_dir(spark, "poll-round")
-    answers = materialize(fetch_observations(spark, tables_dir), f"{run}/landed.parquet")
-    store = WeatherStore(spark, f"{run}/store", base=tables_dir)
-    return ingest_batch(store, answers, "round-1").output("report")
-
-
 def _ingest(spark: SparkSession, tables_dir: str, label: str, **kw):
     store = WeatherStore(spark, new_run_dir(spark, label), base=tables_dir)
     result = ingest_batch(store, _responses(spark, tables_dir), "batch-1", **kw)

@@ -38,6 +38,7 @@ from stratus.sources.tables import table_path
 COMMIT = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("min_seq", T.LongType()),
     T.StructField("max_seq", T.LongType()),
@@ -76,9 +77,11 @@ class WeatherStore:
         if self._commits is None:
             try:
                 rows = self.spark.read.schema(COMMIT).parquet(self.commit_log).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
-            self._commits = sorted(rows, key=lambda r: (r.committed_at, r.batch_id))
+            self._commits = sorted(rows, key=lambda r: r.version)
         return self._commits
 
     def refresh(self) -> None:
@@ -98,8 +101,9 @@ class WeatherStore:
         row = Row(
             batch_id=batch_id,
             attempt=attempt,
+            version=max((c.version for c in self.commits()), default=0) + 1,
             committed_at=_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-            **{f.name: stats.get(f.name) for f in COMMIT.fields[3:]},
+            **{f.name: stats.get(f.name) for f in COMMIT.fields[4:]},
         )
         self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(
             self.commit_log

@@ -106,19 +106,20 @@ ALL_TABLES = {**STORED_TABLES, **INPUT_TABLES}
 # the parser reports through the corrupt-record column.
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Text fields are read as variants, which keep the JSON type: a number there is an error.
 PAYLOAD = T.StructType([
     T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
+    T.StructField("name", T.VariantType()),
     T.StructField("dt", T.LongType()),
-    T.StructField("sys", T.StructType([T.StructField("country", T.StringType())])),
+    T.StructField("sys", T.StructType([T.StructField("country", T.VariantType())])),
     T.StructField("coord", T.StructType([
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
     ])),
     T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("main", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("icon", T.StringType()),
+        T.StructField("main", T.VariantType()),
+        T.StructField("description", T.VariantType()),
+        T.StructField("icon", T.VariantType()),
     ]))),
     T.StructField("main", T.StructType([
         T.StructField("temp", T.DoubleType()),

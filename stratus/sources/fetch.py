@@ -5,14 +5,9 @@ repeats included.  The requests are numbered (``seq``) round by round in list
 order, spread over tasks, and answered by a *transport*; the result has the
 landed-response schema, so it can be landed and ingested like any other batch.
 
-Two transports exist:
-
-* :class:`HttpTransport` calls the service, one HTTP request per row inside
-  ``mapInPandas``.  A failed transport (timeout, refused connection) gives a NULL
-  status and body, which the ingest reports as failed.
-* :func:`replay_answers` answers offline from responses that landed earlier: each
-  request gets the newest landed answer for its city id, as the service would
-  return its current observation.  Ids that never landed get a NULL status.
+:class:`HttpTransport` calls the service, one HTTP request per row inside
+``mapInPandas``.  A failed transport (timeout, refused connection) gives a NULL
+status and body, which the ingest reports as failed.
 """
 
 from __future__ import annotations
@@ -32,10 +27,6 @@ from stratus.schemas import API_RESPONSES
 RESPONSE_COLUMNS = [f.name for f in API_RESPONSES.fields]
 
 
-def _utc_now_text() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-
-
 def poll_requests(targets: DataFrame, rounds: int = 1, first_seq: int = 1) -> DataFrame:
     """One request per (round, poll-list entry), numbered from ``first_seq`` in list
     order, round after round.  Columns: seq, round, position, city_id, request_key."""
@@ -109,25 +100,3 @@ def fetch_observations(
             })
 
     return requests.repartition(n, "seq").mapInPandas(send, API_RESPONSES)
-
-
-def replay_answers(targets: DataFrame, landed: DataFrame, rounds: int = 1,
-                   first_seq: int = 1) -> DataFrame:
-    """:func:`fetch_observations` answered offline from ``landed`` responses.
-
-    Each request gets the status and body of the highest-``seq`` landed response
-    with its request key.  The newest answer per key is a ``max_by`` aggregate,
-    which combines map-side, so a city polled far more often than the others does
-    not land in one task.  Columns: the landed-response schema; ``fetched_at`` is
-    the time of the replay.
-    """
-    newest = landed.groupBy("request_key").agg(
-        F.max_by(F.struct("status_code", "body"), F.col("seq")).alias("_answer")
-    )
-    requests = poll_requests(targets, rounds, first_seq)
-    return requests.join(newest, "request_key", "left").select(
-        "seq", "request_key",
-        F.col("_answer.status_code").alias("status_code"),
-        F.col("_answer.body").alias("body"),
-        F.lit(_utc_now_text()).cast("timestamp_ntz").alias("fetched_at"),
-    )

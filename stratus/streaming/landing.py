@@ -3,22 +3,14 @@
 The collector lands response files in a folder; a stream reads them in landing
 (file modification) order, each micro-batch taking the files that arrived since
 the last one.  The declared schema is always given, so nothing is inferred.
-
-A repeated delivery is an identical row, so it carries the same ``seq`` and the
-same ``fetched_at`` as the first.  Keying deduplication on both, with a watermark
-on the landing time, lets Spark forget a request once no repeat can still come,
-which keeps the state bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.schemas import API_RESPONSES
 
-LANDED_AT = "_landed_at"
-DEFAULT_REPEAT_DELAY = "1 day"
 _GLOB_CHARS = set("*?[]{}")
 
 
@@ -46,22 +38,3 @@ def landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(exact_glob(path))
-
-
-def landed_at(col: str = "fetched_at"):
-    """``fetched_at`` (a UTC wall-clock ``TIMESTAMP_NTZ``) as the instant it denotes,
-    whatever the session time zone; watermarks need that type."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
-
-
-def distinct_requests(stream: DataFrame, repeat_delay: str = DEFAULT_REPEAT_DELAY) -> DataFrame:
-    """One row per ``seq``, however late a repeated delivery lands within
-    ``repeat_delay``; a repeat landing later than that is dropped as late data,
-    which is also right, since only repeats can be that late."""
-    return (
-        stream.withColumn(LANDED_AT, landed_at())
-        .withWatermark(LANDED_AT, repeat_delay)
-        .dropDuplicates(["seq", LANDED_AT])
-        .drop(LANDED_AT)
-    )

@@ -4,11 +4,10 @@ Every stream reads the landing folder with :func:`landing_stream`, keeps its
 progress in its own checkpoint folder, and writes to a sink that makes a restart
 neither drop nor repeat a row:
 
-* the outcome report goes to a Parquet file sink (exactly-once by its log);
-* running aggregates are update-mode streaming aggregations whose changed groups
-  are merged into a :class:`VersionedTable`;
-* the incremental ingest runs the batch ingest on every micro-batch, committed
-  under the micro-batch id, so a replayed micro-batch is skipped.
+* the report and the running aggregates are merged into a :class:`VersionedTable`, which
+  also records the requests it has counted;
+* the incremental ingest runs the batch ingest on every micro-batch, committed under the
+  stream's and the micro-batch's ids, so a replayed micro-batch is skipped.
 
 ``trigger`` is a ``DataStreamWriter.trigger`` keyword: ``{"availableNow": True}``
 (the default) processes what has landed and stops, as a scheduled run does;
@@ -17,6 +16,7 @@ neither drop nor repeat a row:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratus.operators import responses as R
 from stratus.plans.ingest import UPSERT, ingest_batch
 from stratus.plans.store import WeatherStore
-from stratus.streaming.landing import DEFAULT_REPEAT_DELAY, distinct_requests, landing_stream
+from stratus.streaming.landing import landing_stream
 from stratus.streaming.versioned import VersionedTable
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -39,6 +39,7 @@ REPORT = T.StructType([
     T.StructField("status_code", T.IntegerType()),
     T.StructField("city_name", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("day", T.DateType()),
 ])
 
 LATEST_WEATHER = T.StructType([
@@ -81,14 +82,15 @@ class StreamPaths:
     checkpoint: str
     output: str
     max_files_per_trigger: int | None = None
-    repeat_delay: str = DEFAULT_REPEAT_DELAY
 
 
-def _valid(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Valid observations of distinct requests, as a stream."""
-    stream = landing_stream(spark, paths.landing, paths.max_files_per_trigger)
-    classified = R.classify(distinct_requests(stream, paths.repeat_delay))
-    return classified.where(F.col("outcome") == R.INSERTED)
+def _valid(responses: DataFrame) -> DataFrame:
+    return R.classify(responses).where(F.col("outcome") == R.INSERTED)
+
+
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name no other stream gives: a replaced checkpoint starts a stream with a new id."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}"
 
 
 def _run(writer, paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
@@ -102,87 +104,95 @@ def _run(writer, paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def _merged(agg: DataFrame, table: VersionedTable, paths: StreamPaths,
-            trigger: dict | None) -> StreamingQuery:
+def _merged(spark: SparkSession, table: VersionedTable, result: Callable[[DataFrame], DataFrame],
+            paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            table.merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        table.merge(batch, _batch_name(spark, batch_id), result)
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(merge), paths, trigger)
+    stream = landing_stream(spark, paths.landing, paths.max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(merge), paths, trigger)
 
 
 # --- outcome report ---------------------------------------------------------------------
 
+def report_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
+    return VersionedTable(spark, paths.output, REPORT, ["day", "seq"],
+                          [F.first(c).alias(c) for c in REPORT.names if c not in ("day", "seq")],
+                          partition_by="day")
+
+
 def ingest_report_stream(spark: SparkSession, paths: StreamPaths,
                          trigger: dict | None = None) -> StreamingQuery:
-    """One outcome line per distinct request, appended to a Parquet file sink."""
-    stream = landing_stream(spark, paths.landing, paths.max_files_per_trigger)
-    report = R.ingest_report_columns(R.classify(distinct_requests(stream, paths.repeat_delay)))
-    writer = report.writeStream.format("parquet").option("path", paths.output).outputMode("append")
-    return _run(writer, paths, trigger)
+    """One outcome line per distinct request, kept by landing day."""
+    def lines(responses: DataFrame) -> DataFrame:
+        classified = R.classify(responses)
+        days = responses.select("seq", F.to_date("fetched_at").alias("day"))
+        return R.ingest_report_columns(classified).join(days, "seq")
+
+    return _merged(spark, report_table(spark, paths), lines, paths, trigger)
 
 
 def read_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The committed report (files named in the sink's log only)."""
-    return spark.read.schema(REPORT).parquet(paths.output)
+    """The committed report."""
+    return report_table(spark, paths).current().drop("day")
 
 
 # --- running aggregates ----------------------------------------------------------------
 
+_NEWEST = ["recorded_at", "seq", "city_name", "wind_speed", "temperature", "humidity", "main"]
+
+
 def latest_weather_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(spark, paths.output, LATEST_WEATHER, ["city_id"])
+    order = F.struct("recorded_at", "seq")
+    return VersionedTable(spark, paths.output, LATEST_WEATHER, ["city_id"],
+                          [F.max_by(c, order).alias(c) for c in _NEWEST])
 
 
 def latest_weather_stream(spark: SparkSession, paths: StreamPaths,
                           trigger: dict | None = None) -> StreamingQuery:
     """Newest observation per city: the greatest (observation time, seq) wins, so an
-    older observation landing late never replaces a newer one.  Repeated deliveries
-    cannot change a maximum, so this stream needs no deduplication state."""
-    stream = landing_stream(spark, paths.landing, paths.max_files_per_trigger)
-    valid = R.classify(stream).where(F.col("outcome") == R.INSERTED)
-    newest = F.max(F.struct(
-        "recorded_at", "seq", "city_name", "wind_speed", "temperature", "humidity", "main"
-    )).alias("n")
-    agg = valid.groupBy("city_id").agg(newest).select(
-        "city_id", "n.city_name", "n.wind_speed", "n.temperature", "n.humidity", "n.main",
-        "n.recorded_at", "n.seq",
-    )
-    return _merged(agg, latest_weather_table(spark, paths), paths, trigger)
+    older observation landing late never replaces a newer one."""
+    table = latest_weather_table(spark, paths)
+    return _merged(spark, table, lambda r: _valid(r).groupBy("city_id").agg(*table.merged), paths, trigger)
 
 
 def country_condition_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(spark, paths.output, COUNTRY_CONDITION_COUNTS, ["country", "main"])
+    return VersionedTable(spark, paths.output, COUNTRY_CONDITION_COUNTS, ["country", "main"],
+                          [F.sum("observation_count").alias("observation_count")])
 
 
 def country_condition_counts_stream(spark: SparkSession, paths: StreamPaths,
                                     trigger: dict | None = None) -> StreamingQuery:
     """Running count of valid requests per (country, main condition)."""
-    agg = _valid(spark, paths).groupBy("country", "main").agg(
-        F.count(F.lit(1)).alias("observation_count")
-    )
-    return _merged(agg, country_condition_table(spark, paths), paths, trigger)
+    def counts(responses: DataFrame) -> DataFrame:
+        return _valid(responses).groupBy("country", "main").agg(F.count(F.lit(1)).alias("observation_count"))
+
+    return _merged(spark, country_condition_table(spark, paths), counts, paths, trigger)
 
 
 def city_peak_wind_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(spark, paths.output, CITY_PEAK_WIND, ["city_id"])
+    return VersionedTable(spark, paths.output, CITY_PEAK_WIND, ["city_id"], [
+        F.max("max_wind_speed").alias("max_wind_speed"),
+        F.sum("observation_count").alias("observation_count"),
+    ])
 
 
 def city_peak_wind_stream(spark: SparkSession, paths: StreamPaths,
                           trigger: dict | None = None) -> StreamingQuery:
     """Running peak wind speed and count of valid requests per city."""
-    agg = _valid(spark, paths).groupBy("city_id").agg(
-        F.max("wind_speed").alias("max_wind_speed"),
-        F.count(F.lit(1)).alias("observation_count"),
-    )
-    return _merged(agg, city_peak_wind_table(spark, paths), paths, trigger)
+    def peaks(responses: DataFrame) -> DataFrame:
+        return _valid(responses).groupBy("city_id").agg(
+            F.max("wind_speed").alias("max_wind_speed"),
+            F.count(F.lit(1)).alias("observation_count"),
+        )
+
+    return _merged(spark, city_peak_wind_table(spark, paths), peaks, paths, trigger)
 
 
 def first_arrivals_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
-    return VersionedTable(spark, paths.output, FIRST_ARRIVALS, ["city_id", "recorded_at"],
-                          partition_by="day")
+    return VersionedTable(spark, paths.output, FIRST_ARRIVALS, ["city_id", "recorded_at", "day"], [
+        F.min("first_seq").alias("first_seq"), F.sum("copies").alias("copies"),
+    ], partition_by="day")
 
 
 def first_arrivals_stream(spark: SparkSession, paths: StreamPaths,
@@ -192,11 +202,12 @@ def first_arrivals_stream(spark: SparkSession, paths: StreamPaths,
     The result table is split by observation day, so a micro-batch rewrites only
     the days it touched (late observations touch a few older days).
     """
-    agg = _valid(spark, paths).groupBy("city_id", "recorded_at").agg(
-        F.min("seq").alias("first_seq"),
-        F.count(F.lit(1)).alias("copies"),
-    ).withColumn("day", F.to_date("recorded_at"))
-    return _merged(agg, first_arrivals_table(spark, paths), paths, trigger)
+    def arrivals(responses: DataFrame) -> DataFrame:
+        return _valid(responses).groupBy("city_id", "recorded_at").agg(
+            F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
+        ).withColumn("day", F.to_date("recorded_at"))
+
+    return _merged(spark, first_arrivals_table(spark, paths), arrivals, paths, trigger)
 
 
 # --- incremental ingest -----------------------------------------------------------------
@@ -206,13 +217,13 @@ def incremental_ingest_stream(spark: SparkSession, store: WeatherStore, paths: S
                               city_policy: str = UPSERT) -> StreamingQuery:
     """Ingest every micro-batch of landed responses into ``store``.
 
-    Each micro-batch is one committed batch named after its id; a micro-batch
+    Each micro-batch is one committed batch named after stream and micro-batch; one
     replayed after a failure is already committed and skipped, and requests that
     an earlier micro-batch handled (repeated deliveries) are dropped by the ingest.
     """
     stream = landing_stream(spark, paths.landing, paths.max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(store, batch, f"stream-{batch_id:012d}", city_policy=city_policy)
+        ingest_batch(store, batch, f"stream-{_batch_name(spark, batch_id)}", city_policy=city_policy)
 
     return _run(stream.writeStream.foreachBatch(ingest), paths, trigger)

@@ -1,21 +1,20 @@
-"""A keyed result table that an update-mode stream keeps current.
-
-A streaming aggregation in update mode emits, each micro-batch, the groups that
-changed, with their running values.  This table merges them in: the new version
-of a partition is its previous rows whose key did not change, plus the changed
-rows.  Only partitions the micro-batch touched are rewritten, so with a partition
-column such as the observation day the cost of a micro-batch follows its own
-size, not the size of the whole table.
-
-Each version is written into a fresh folder and becomes visible when a row naming
-it is appended to the commit log; a half-written version is never read.  A
-micro-batch whose id is already committed is skipped, so replaying it after a
-failure changes nothing.
+"""A keyed result table that a stream keeps current, without stream state.
+
+Each micro-batch drops the requests that an earlier one recorded, aggregates the rest, and
+merges the result into the table.  The recorded requests are kept by landing day; a repeated
+delivery carries the landing time of the first, so only the days in the batch are looked
+at, and a request may land however late.
+
+The new version of every touched partition, and the batch's requests, are written into fresh
+folders and become visible together when rows naming them are appended to the commit log.
+A half-written version is never read, a replayed micro-batch changes nothing, and a new
+checkpoint over an existing table adds only what is new.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -24,23 +23,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT = T.StructType([
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
     T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
 ])
 _WHOLE = "__whole__"
+_REQUESTS = "__requests__"
+
+
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 class VersionedTable:
     """Rows of ``schema`` keyed by ``keys`` (NULL a value), optionally split by
-    the values of ``partition_by`` (one of the columns)."""
+    the values of ``partition_by`` (one of the keys or decided by them).  ``merged`` says how
+    the other columns of two rows with one key become one, as aggregates."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keys: list[str], partition_by: str | None = None):
+                 keys: list[str], merged: list[F.Column], partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.merged = merged
         self.partition_by = partition_by
 
     @property
@@ -50,7 +58,9 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT).parquet(self._log)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return None
 
     def _latest(self) -> list:
@@ -58,12 +68,23 @@ class VersionedTable:
         log = self._commits()
         if log is None:
             return []
-        newest = log.groupBy("part").agg(F.max_by("path", "batch_id").alias("path"))
+        parts = log.where(~F.startswith("part", F.lit(_REQUESTS)))
+        newest = parts.groupBy("part").agg(F.max_by("path", "version").alias("path"))
         return [(r.part, r.path) for r in newest.collect()]
 
-    def committed(self, batch_id: int) -> bool:
+    def committed(self, batch: str) -> bool:
         log = self._commits()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
+
+    def _unrecorded(self, responses: DataFrame) -> tuple[DataFrame, list[str]]:
+        """One row per request that no earlier micro-batch recorded, and the landing days."""
+        days = [_REQUESTS + str(r[0]) for r in responses.select(F.to_date("fetched_at")).distinct().collect()]
+        responses, log = responses.dropDuplicates(["seq"]), self._commits()
+        paths = [] if log is None else [
+            r.path for r in log.where(F.col("part").isin(days)).select("path").distinct().collect()]
+        if paths:
+            responses = responses.join(self.spark.read.schema("seq bigint").parquet(*paths), "seq", "left_anti")
+        return responses, days
 
     def _part(self) -> F.Column:
         """The partition a row belongs to, as text."""
@@ -87,22 +108,30 @@ class VersionedTable:
             frames.append(df)
         return reduce(DataFrame.unionByName, frames)
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of changed rows (the ``foreachBatch`` function)."""
-        if self.committed(batch_id):
+    def merge(self, responses: DataFrame, batch: str, result: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``result`` of one micro-batch's new requests (the ``foreachBatch`` function)."""
+        if self.committed(batch):
+            return
+        new, days = self._unrecorded(responses)
+        if not days:
             return
-        updates = updates.select(*self.schema.names)
+        version = 1 + (self._highest() or 0)
+        path = f"{self.root}/versions/{version:012d}-{uuid.uuid4().hex[:8]}"
+        new.write.parquet(f"{path}/responses")
+        new = self.spark.read.schema(new.schema).parquet(f"{path}/responses")
+        updates = result(new).select(*self.schema.names)
         # Partition values a micro-batch touches: a handful of days, never rows.
         touched = [r[0] for r in updates.select(self._part()).distinct().collect()]
-        if not touched:
-            return
-        previous = self.current()
-        if self.partition_by:
-            previous = previous.where(self._part().isin(touched))
-        changed = updates.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
-        cond = [previous[k].eqNullSafe(changed[f"_k_{k}"]) for k in self.keys]
-        kept = previous.join(changed, cond, "left_anti")
-        path = f"{self.root}/versions/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(updates).write.parquet(path)
-        rows = [(batch_id, part, path) for part in touched]
+        if touched:
+            previous = self.current()
+            if self.partition_by:
+                previous = previous.where(self._part().isin(touched))
+            together = previous.unionByName(updates).groupBy(*self.keys).agg(*self.merged)
+            together.select(*self.schema.names).write.parquet(f"{path}/rows")
+        rows = [(version, batch, part, f"{path}/rows") for part in touched]
+        rows += [(version, batch, day, f"{path}/responses") for day in days]
         self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self._log)
+
+    def _highest(self) -> int | None:
+        log = self._commits()
+        return None if log is None else log.agg(F.max("version")).first()[0]

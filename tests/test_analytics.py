@@ -19,7 +19,7 @@ ORDERED = {"condition_summary", "most_common_condition"}
 ANALYSES = [
     "monitored_cities", "temperature_extremes", "condition_summary", "most_common_condition",
     "temperature_humidity_correlation", "temperature_humidity_correlation_reference",
-    "weather_stability", "avg_wind_by_country", "windiest_cities", "latest_city_weather",
+    "weather_stability", "latest_city_weather",
     "condition_frequency_share", "country_frequency_share",
 ]
 
@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, name, scale):
     got = getattr(jobs, name)(spark, folder)
     want = duck(folder).execute(reference_sql(name)).fetchall()
     rows = got.collect()
-    if name in ("weather_stability", "avg_wind_by_country"):
+    if name == "weather_stability":
         # Only the sort key is fixed; ties may come in any order.
         values = [r[-1] for r in rows]
         assert values == sorted(values, key=lambda v: (v is None, -(v or 0)))

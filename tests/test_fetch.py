@@ -1,16 +1,9 @@
-"""Polling: request numbering, the pluggable transport and the offline replay."""
+"""Polling: request numbering and the pluggable transport."""
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
 
-from stratus.operators.reference import reference_sql
-from stratus.plans import jobs
 from stratus.sources import fetch as FX
-from stratus.sources.tables import read_table
-
-from conftest import assert_same_rows, data_dir, duck
 
 
 def echo_transport():
@@ -45,24 +38,6 @@ def test_empty_poll_list_fetches_nothing(spark):
     assert FX.fetch_observations(targets, echo_transport()).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_replay_answers_with_the_newest_landed_answer(spark, scale):
-    folder = data_dir(scale)
-    got = jobs.fetch_observations(spark, folder)
-    assert got.where(F.col("fetched_at").isNull()).count() == 0
-    want = duck(folder).execute(reference_sql("replayed_poll_answers")).fetchall()
-    assert_same_rows(got.drop("fetched_at").collect(), want)
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_poll_round_reports_every_request(spark, scale):
-    folder = data_dir(scale)
-    got = jobs.collector_poll_round(spark, folder)
-    want = duck(folder).execute(reference_sql("replayed_poll_report")).fetchall()
-    assert_same_rows(got.collect(), want)
-    assert got.count() == read_table(spark, folder, "poll_targets").count()
-
-
 def test_sparse_positions_number_without_overflow(spark):
     targets = spark.createDataFrame(
         [(-(2**62), 4), (2**62, 6)], "position long, city_id long"
