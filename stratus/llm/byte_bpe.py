@@ -16,7 +16,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ LATIN_PATTERN = (
     rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 #: Pre-tokens a worker remembers; the memory of a long run of new words stays bounded.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 def byte_characters() -> list[str]:
@@ -93,12 +92,6 @@ class PreTokenIds(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
-def pre_token_ids(model: bytes) -> PreTokenIds:
-    """Shared by the tasks that a worker runs one after the other."""
-    return PreTokenIds(model)
-
-
 def splitter() -> Callable[[str], list[str]]:
     """Splits a text into pre-tokens."""
     latin, every = re.compile(LATIN_PATTERN).findall, regex.compile(PATTERN).findall
@@ -132,7 +125,7 @@ def coded(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known, pieces = splitter(), pre_token_ids(model), piece_bytes(model)
+        split, known, pieces = splitter(), PreTokenIds(model), piece_bytes(model)
         for batch in batches:
             rows = [b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in batch]
             back = [b"".join(map(pieces.__getitem__, np.frombuffer(row, np.int32).tolist())) for row in rows]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 LENGTH = 50
 GRAM = 10
 #: Bytes of text handled at once by a task, and bytes of runs meant for one range.
-PIECE, RANGE = 1 << 22, 12 << 20
+PIECE, RANGE = 1 << 21, 12 << 20
 SLICE = 1 << 16
 #: Bytes of runs made from one byte of text, about.
 SPREAD = 3.5
