@@ -31,6 +31,8 @@ LENGTH = 50
 GRAM = 10
 #: Bytes of text handled at once by a task, and bytes of runs meant for one range.
 PIECE, RANGE = 1 << 21, 12 << 20
+#: Bytes of runs compared at once within a range, more only where one token has more.
+COMPARED = 1 << 20
 SLICE = 1 << 16
 #: Bytes of runs made from one byte of text, about.
 SPREAD = 3.5
@@ -187,6 +189,29 @@ def _send(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return send
 
 
+def leading_tokens(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The token of each run; every suffix of a run has it, so the first one tells it."""
+    found = [np.empty(0, np.uint64)]
+    for start in range(0, len(begin), 1 << 13):
+        some = begin[start : start + (1 << 13)]
+        grams = gram_hashes(gathered(data, some, np.full(len(some), LENGTH)), GRAM)
+        found.append(grams[LENGTH * np.arange(len(some))[:, None] + np.arange(LENGTH - GRAM + 1)].min(axis=1))
+    return np.concatenate(found)
+
+
+def late_spans(data: np.ndarray, begin: np.ndarray, size: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple:
+    """The spans of some runs whose strings an earlier document among them holds."""
+    data, begin, count = gathered(data, begin, size), np.cumsum(size) - size, size - LENGTH + 1
+    strings = gathered(gram_hashes(data, LENGTH), begin, count)
+    order = np.argsort(strings)
+    fresh = np.append(True, np.diff(strings[order]) != 0)
+    run = np.repeat(np.arange(len(size)), count)
+    keys = key[run[order]]
+    late = order[keys > np.minimum.reduceat(keys, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]]
+    place = at[run[late]] + late - (np.cumsum(count) - count)[run[late]]
+    return spans(key[run[late]], place, place + LENGTH)
+
+
 def repeats(table: pa.Table) -> pa.Table:
     """The spans of one range whose strings an earlier document holds."""
     open_ = table.filter(table["bytes"].is_valid())
@@ -195,31 +220,23 @@ def repeats(table: pa.Table) -> pa.Table:
     def column(rows: pa.Table, name: str) -> np.ndarray:
         return np.concatenate([unpacked(v) for v in rows[name].to_pylist()] + [np.empty(0, np.int64)])
 
-    key, at, size = (column(open_, c) for c in ("keys", "starts", "sizes"))
-    unpack = zstandard.ZstdDecompressor().decompress
-    data = np.frombuffer(b"".join(map(unpack, open_["bytes"].to_pylist())), np.uint8)
-    begin = np.cumsum(size) - size
-    # Every suffix of a run has the run's token, so the first one tells it.
-    heads = gathered(data, begin, np.full(len(begin), LENGTH))
-    token = gram_hashes(heads, GRAM)[LENGTH * np.arange(len(begin))[:, None] + np.arange(LENGTH - GRAM + 1)].min(axis=1) if len(begin) else begin
-    # Tokens that only one document holds need no comparing.
-    order = np.lexsort((key, token))
-    fresh = np.flatnonzero(np.append(True, np.diff(token[order]) != 0)) if len(order) else order
-    several = key[order][fresh] != key[order][np.append(fresh[1:], len(order)) - 1] if len(order) else fresh
-    own = np.sort(order[np.repeat(several, np.diff(np.append(fresh, len(order))))]) if len(order) else order
-    found = [[column(decided, c) for c in ("keys", "starts", "sizes")]]
-    if len(own):
-        data, size, key, at = gathered(data, begin[own], size[own]), size[own], key[own], at[own]
-        begin, count = np.cumsum(size) - size, size - LENGTH + 1
-        strings = gathered(gram_hashes(data, LENGTH), begin, count)
-        run = np.repeat(np.arange(len(own)), count)
-        place = at[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-        order = np.argsort(strings, kind="stable")
-        fresh = np.append(True, np.diff(strings[order]) != 0)
-        earliest = np.minimum.reduceat(key[run[order]], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
-        late = order[key[run[order]] > earliest]
-        found.append([key[run[late]], place[late], place[late] + LENGTH])
-    keys, begins, ends = spans(*(np.concatenate([f[i] for f in found] + [np.empty(0, np.int64)]) for i in range(3)))
+    found = [tuple(column(decided, c) for c in ("keys", "starts", "sizes"))]
+    if len(open_):
+        key, at, size = (column(open_, c) for c in ("keys", "starts", "sizes"))
+        unpack = zstandard.ZstdDecompressor().decompress
+        data = np.frombuffer(b"".join(unpack(v.as_buffer()) for v in open_["bytes"]), np.uint8)
+        begin = np.cumsum(size) - size
+        token = leading_tokens(data, begin)
+        order = np.lexsort((key, token))
+        first = np.flatnonzero(np.append(True, np.diff(token[order]) != 0))
+        runs_of = np.diff(np.append(first, len(order)))
+        # Tokens that only one document holds need no comparing; the others are compared a few at a time.
+        several = key[order][first] != key[order][first + runs_of - 1]
+        own, runs_of = order[np.repeat(several, runs_of)], runs_of[several]
+        first, before = np.cumsum(runs_of) - runs_of, np.cumsum(size[own]) - size[own]
+        cuts = first[1:][np.diff(before[first] // COMPARED) > 0]
+        found += [late_spans(data, begin[some], size[some], key[some], at[some]) for some in np.split(own, cuts) if len(some)]
+    keys, begins, ends = spans(*(np.concatenate(columns) for columns in zip(*found)))
     return pa.table({"key": keys, "begin": begins, "end": ends})
 
 
