@@ -49,3 +49,28 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that one run of a job writes for itself in a fresh folder.
+
+    What no later step reads can be removed, so that a long job does not fill the
+    shared folder; only tables written through the same object ever are.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._path = new_run_dir(spark, label)
+        self._written: set[str] = set()
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written under ``name`` and read back."""
+        self._written.add(name)
+        return materialize(df, f"{self._path}/{name}")
+
+    def keep_only(self, *names: str) -> None:
+        """Remove the other tables that this object has written."""
+        for name in self._written.difference(names):
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._path}/{name}")
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.intersection_update(names)
