@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.components import components
-from stratus.session import materialize, new_run_dir
+from stratus.session import Scratch
 
 TOKENS = 160
 DEPTHS = (4, 8, 12)
@@ -127,7 +127,7 @@ def near_duplicates(
 
     Documents are linked if they share ``percent`` of the shingles of both.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     threshold = percent / 100
     trees = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTHS[0]))
@@ -136,12 +136,12 @@ def near_duplicates(
 
     own = texts.select("doc_id", shingle_set(F.col("text"), words).alias("shingles"))
     summarised = own.withColumn("s", summary(F.col("shingles")))
-    known = materialize(summarised.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "s.key", "s.tokens"), f"{path}/summaries")
+    known = scratch.table(summarised.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"), "s.key", "s.tokens"), "summaries")
     equal = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = materialize(known.join(equal, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), f"{path}/members")
+    members = scratch.table(known.join(equal, "key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "members")
     single = known.join(members.where("first = doc_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi").select("doc_id", "tokens")
-    single = materialize(single, f"{path}/single")
+    single = scratch.table(single, "single")
 
     links, sets, active = [], None, None
     for depth in DEPTHS:
@@ -153,12 +153,12 @@ def near_duplicates(
         shared = reached.groupBy("tree", "node").agg(
             F.min("doc_id").alias("pivot"), F.min_by("doc_id", F.xxhash64("doc_id", "tree")).alias("drawn"), F.count("*").alias("size")
         ).where("size > 1")
-        placed = materialize(reached.join(shared, ["tree", "node"]), f"{path}/placed-{depth}")
+        placed = scratch.table(reached.join(shared, ["tree", "node"]), f"placed-{depth}")
         if sets is None:
             wanted = placed.select("doc_id").distinct()
-            sets = materialize(
+            sets = scratch.table(
                 texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .select("doc_id", shingle_set(F.col("text"), words).alias("shingles")), f"{path}/sets",
+                .select("doc_id", shingle_set(F.col("text"), words).alias("shingles")), "sets",
             )
 
         # 1. Every document with its node's pivots.
@@ -167,7 +167,7 @@ def near_duplicates(
         pairs = pivots.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
         one, other = (single.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
         alike = pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
-        links.append(materialize(confirmed(alike, sets, percent), f"{path}/to-pivots-{depth}"))
+        links.append(scratch.table(confirmed(alike, sets, percent), f"to-pivots-{depth}"))
 
         # 2. Those outside the node's largest component with all that are apart from them.
         groups = components(reduce(DataFrame.union, links))
@@ -177,23 +177,24 @@ def near_duplicates(
             grouped.groupBy("tree", "node", "component").agg(F.count("*").alias("members"))
             .groupBy("tree", "node").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
         )
-        grouped = materialize(grouped.join(largest, ["tree", "node"]), f"{path}/grouped-{depth}")
+        grouped = scratch.table(grouped.join(largest, ["tree", "node"]), f"grouped-{depth}")
         rest = grouped.where("component <> main")
         if rest.isEmpty():
             break
         if depth != DEPTHS[-1]:
             deeper = rest.groupBy("tree", "node", "size").count().where(F.col("count") * F.col("size") > NODE_WORK)
             rest = rest.join(deeper, ["tree", "node"], "left_anti")
-            active = materialize(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id", "tree"), f"{path}/deeper-{depth}")
+            active = scratch.table(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id", "tree"), f"deeper-{depth}")
         apart = rest.select("tree", "node", F.col("doc_id").alias("b"), F.col("component").alias("group_b")).join(other, "b")
         nearby = grouped.join(rest.select("tree", "node").distinct(), ["tree", "node"], "left_semi").where("doc_id <> pivot")
         nearby = nearby.select("tree", "node", F.col("doc_id").alias("a"), F.col("component").alias("group_a")).join(one, "a")
         met = apart.join(nearby, ["tree", "node"]).where((F.col("group_a") != F.col("group_b")) & (agreement("of_a", "of_b") >= likely))
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links.append(materialize(confirmed(met, sets, percent), f"{path}/others-{depth}"))
+        links.append(scratch.table(confirmed(met, sets, percent), f"others-{depth}"))
         if depth == DEPTHS[-1] or active.isEmpty():
             break
 
     groups = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "first")
+    scratch.keep_only("members")
     grouped = members.join(groups, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
     return grouped.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

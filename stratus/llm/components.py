@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import materialize, new_run_dir
+from stratus.session import Scratch
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then its label's label, so that long chains shorten by half each time.
     Labels are written to the shared folder after every step; none reach the driver.
     """
-    spark, path = links.sparkSession, new_run_dir(links.sparkSession, "components")
+    scratch = Scratch(links.sparkSession, "components")
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
-    edges = materialize(both, f"{path}/edges")
-    labels = materialize(
+    edges = scratch.table(both, "edges")
+    labels = scratch.table(
         edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-        .select("node", F.least("node", "b").alias("component")), f"{path}/labels-0",
+        .select("node", F.least("node", "b").alias("component")), "labels-0",
     )
     step, changed = 0, True
     while changed:
@@ -31,9 +31,10 @@ def components(links: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("label"))
         jump = labels.select(F.col("node").alias("label"), F.col("component").alias("next"))
-        moved = materialize(
-            lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")), f"{path}/labels-{step}"
+        moved = scratch.table(
+            lower.join(jump, "label").select("node", "old", F.least("label", "next").alias("component")), f"labels-{step}"
         )
         changed = not moved.where("old <> component").isEmpty()
         labels = moved.select("node", "component")
+    scratch.keep_only(f"labels-{step}")
     return labels

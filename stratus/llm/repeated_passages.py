@@ -37,6 +37,8 @@ SLICE = 1 << 16
 #: Bytes of runs made from one byte of text, about.
 SPREAD = 3.5
 SAMPLE_TEXTS = 2000
+#: Pieces of sampled texts, and bytes of each, that the compression of runs starts from.
+DICTIONARY = 220, 500
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -147,16 +149,21 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
 
 
+def dictionary(sample: bytes) -> zstandard.ZstdCompressionDict:
+    """Text to refer back to, so that few runs compress as well as many."""
+    return zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 #: One row for each piece of text and range; ``bytes`` is null where the spans are decided.
 RUNS = "range int, keys binary, starts binary, sizes binary, bytes binary"
 
 
-def _send(splitters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _send(splitters: np.ndarray, sample: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = [c.split()[0] for c in RUNS.split(", ")]
     types = [pa.int32()] + [pa.binary()] * 4
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
+        pack = zstandard.ZstdCompressor(level=6, dict_data=dictionary(sample)).compress
         for batch in batches:
             for data, ends, keys, offsets in pieces(batch.column(1), batch.column(0).to_numpy()):
                 start, count, token = runs(data, ends)
@@ -212,7 +219,7 @@ def late_spans(data: np.ndarray, begin: np.ndarray, size: np.ndarray, key: np.nd
     return spans(key[run[late]], place, place + LENGTH)
 
 
-def repeats(table: pa.Table) -> pa.Table:
+def repeats(table: pa.Table, sample: bytes) -> pa.Table:
     """The spans of one range whose strings an earlier document holds."""
     open_ = table.filter(table["bytes"].is_valid())
     decided = table.filter(table["bytes"].is_null())
@@ -223,7 +230,7 @@ def repeats(table: pa.Table) -> pa.Table:
     found = [tuple(column(decided, c) for c in ("keys", "starts", "sizes"))]
     if len(open_):
         key, at, size = (column(open_, c) for c in ("keys", "starts", "sizes"))
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack = zstandard.ZstdDecompressor(dict_data=dictionary(sample)).decompress
         data = np.frombuffer(b"".join(unpack(v.as_buffer()) for v in open_["bytes"]), np.uint8)
         begin = np.cumsum(size) - size
         token = leading_tokens(data, begin)
@@ -240,8 +247,8 @@ def repeats(table: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "begin": begins, "end": ends})
 
 
-def sampled_splitters(texts: DataFrame, ranges: int) -> np.ndarray:
-    """Tokens that divide all runs into ``ranges`` of about equal size."""
+def sampled(texts: DataFrame, ranges: int) -> tuple[np.ndarray, bytes]:
+    """Tokens that divide all runs into ``ranges`` of about equal size, and typical text."""
     share = min(1.0, SAMPLE_TEXTS / max(texts.count(), 1))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,8 +257,12 @@ def sampled_splitters(texts: DataFrame, ranges: int) -> np.ndarray:
                 start, _, token = runs(data, ends)
                 yield pa.record_batch({"token": token[:: max(1, len(token) // 20_000)].view(np.int64)})
 
-    few = texts.sample(share, seed=5).mapInArrow(tokens, "token long").toPandas()["token"].to_numpy(np.int64).view(np.uint64)
-    return np.unique(np.quantile(few, np.arange(1, ranges) / ranges, method="nearest")) if len(few) else few
+    some = texts.sample(share, seed=5)
+    opening = some.select(F.substring("data", 1, DICTIONARY[1]).alias("data")).limit(DICTIONARY[0]).collect()
+    sample = b"".join(row.data for row in opening).ljust(64)
+    few = some.mapInArrow(tokens, "token long").toPandas()["token"].to_numpy(np.int64).view(np.uint64)
+    splitters = np.unique(np.quantile(few, np.arange(1, ranges) / ranges, method="nearest")) if len(few) else few
+    return splitters, sample
 
 
 def remaining(text: Column, found: Column) -> Column:
@@ -284,9 +295,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has a key and a binary text.
     """
     total = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    splitters = sampled_splitters(texts, max(1, round(total * SPREAD / RANGE)))
-    sent = texts.mapInArrow(_send(splitters), RUNS)
-    found = sent.groupBy("range").applyInArrow(repeats, "key long, begin long, end long")
+    splitters, sample = sampled(texts, max(1, round(total * SPREAD / RANGE)))
+    sent = texts.mapInArrow(_send(splitters, sample), RUNS)
+    found = sent.groupBy("range").applyInArrow(lambda runs: repeats(runs, sample), "key long, begin long, end long")
     return found.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
 
 
