@@ -27,6 +27,7 @@ from stratus.operators import dimensions as D
 from stratus.operators import facts as X
 from stratus.operators import responses as R
 from stratus.plans.store import WeatherStore
+from stratus.plans.views import publish
 from stratus.schemas import CITY_COLUMNS, CONDITION_COLUMNS, OBSERVATION_COLUMNS
 from stratus.session import materialize
 from stratus.sources.tables import table_path
@@ -51,7 +52,7 @@ def ingest_batch(
     city_policy: str = UPSERT,
     dedupe: bool = False,
 ) -> BatchResult:
-    """Ingest one batch of landed responses into ``store`` and commit it.
+    """Ingest one batch of landed responses into ``store``, commit it and refresh the views.
 
     ``city_policy`` is ``'upsert'`` (latest response replaces every attribute) or
     ``'ignore'`` (a stored city never changes).  With ``dedupe`` an observation
@@ -59,7 +60,9 @@ def ingest_batch(
     is skipped instead of stored again; it still updates its city.
     """
     span = responses.agg(F.min("seq"), F.max("seq")).first()
-    return ingest_classified(store, R.classify(responses), batch_id, city_policy, dedupe, span)
+    result = ingest_classified(store, R.classify(responses), batch_id, city_policy, dedupe, span)
+    publish(store)
+    return result
 
 
 def ingest_classified(
@@ -171,4 +174,5 @@ def backfill_by_day(
     for day in landing_days(staged):
         day_rows = staged.where(F.col(LANDING_DAY) == F.lit(day)).drop(LANDING_DAY)
         results.append(ingest_classified(store, day_rows, f"day={day.isoformat()}", city_policy))
+    publish(store)
     return results

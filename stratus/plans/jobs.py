@@ -19,7 +19,7 @@ from stratus.operators import responses as R
 from stratus.operators.keys import assign_dense_ids, max_key
 from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, ingest_batch
 from stratus.plans.store import WeatherStore
-from stratus.plans.views import register_analysis_views as _register_views
+from stratus.plans.views import files_as_relations, register_analysis_views as _register_views
 from stratus.schemas import (
     CITY_COLUMNS,
     CONDITION_COLUMNS,
@@ -122,7 +122,7 @@ def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_analysis_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _register_views(spark, _stored(spark, tables_dir))
+    return _register_views(spark, files_as_relations(tables_dir))
 
 
 # --- landed responses --------------------------------------------------------------

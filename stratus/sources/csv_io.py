@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.schemas import STORED_TABLES, WEATHER_RECORDS
+from stratus.schemas import STORED_TABLES, VARCHAR_LIMITS, WEATHER_RECORDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # An unquoted empty field reads as this marker and so becomes NULL, while a quoted
-# empty field stays an empty string.  The marker is a control character that no
-# stored text contains.
-_NULL_MARKER = "\u0001"
+# empty field stays an empty string.  The marker is longer than any stored text may be.
+_NULL_MARKER = "\u0001" * (1 + max(n for limits in VARCHAR_LIMITS.values() for n in limits.values()))
 
 _COMMON = {
     "header": "true",
@@ -30,8 +29,9 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
+    "lineSep": "\n",
 }
-WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "nullValue": _NULL_MARKER, "emptyValue": "", "mode": "FAILFAST"}
 
 
@@ -40,6 +40,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def has_text(schema: T.StructType) -> bool:
+    """Whether a table's values can hold line breaks."""
+    return any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+
+
 def import_csv(spark: SparkSession, path: str, schema: T.StructType,
                multiline: bool = False) -> DataFrame:
     """Load a CSV folder by column position into ``schema``, skipping each header.
@@ -119,7 +124,7 @@ def transfer_tables(
         csv_path = f"{export_root}/{name}"
         export_csv(df.select(*schema.names), csv_path)
         imported_path = f"{import_root}/{name}.parquet"
-        import_csv(spark, csv_path, schema).write.parquet(imported_path)
+        import_csv(spark, csv_path, schema, multiline=has_text(schema)).write.parquet(imported_path)
         imported = spark.read.schema(schema).parquet(imported_path)
         if verify:
             source = df.select(*schema.names)
@@ -127,7 +132,8 @@ def transfer_tables(
             missing = source.exceptAll(imported).limit(1).count()
             if extra or missing:
                 raise ValueError(f"{name}: imported rows differ from the source")
-        report.append((name, data_lines(spark, csv_path, schema.names), imported.count()))
+        exported = import_csv(spark, csv_path, schema, True).count() if has_text(schema) else data_lines(spark, csv_path, schema.names)
+        report.append((name, exported, imported.count()))
     return spark.createDataFrame(
         report, "table_name string, rows_exported bigint, rows_imported bigint"
     )
