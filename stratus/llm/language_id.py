@@ -57,20 +57,15 @@ def learn_profiles(
 ) -> dict[str, list[int]]:
     """The profile of each language: its ``size`` most frequent n-grams in order.
 
-    Learns from at most ``texts_per_language`` texts of each language, the first by a hash
-    of the key.  The n-grams are counted by Spark; only the profiles reach the driver.
+    Learns from about ``texts_per_language`` texts of each language, picked by a hash of key
+    and text.  The n-grams are counted by Spark; only the profiles reach the driver.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (
-        usable.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= texts_per_language)
-        .select("key", "lang").distinct()
-    )
-    sample = usable.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).join(
-        F.broadcast(chosen), ["key", "lang"], "left_semi"
+    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")
     )
+    shares = usable.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
+    drawn = F.shiftrightunsigned(F.xxhash64("key", "text"), 12) / F.lit(2.0**52)
+    sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_codes()

@@ -53,7 +53,6 @@ def sorted_windows(words: Column) -> Column:
             i.alias("at"),
         ),
     )))
-    return windows
 
 
 def failed_line(line: Column) -> Column:
