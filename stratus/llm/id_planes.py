@@ -105,7 +105,7 @@ def _packer(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for doc_id, text, shard in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 words = PIECES.findall(text.as_py() or "")
-                if new := list(set(words).difference(known)):
+                if new := [w for w in set(words) if w not in known]:
                     known.learn(new)
                 ids = np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4")
                 first, taken, part = written + held, 0, 0
