@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stratus.llm.byte_bpe import byte_characters
+
 BLOCK_IDS = 1 << 16
 BLOCK_SCHEMA = (
     "shard int, block int, first long, n_ids int, planes array<binary>,"
@@ -45,21 +47,38 @@ class WordIds(dict):
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        self._characters = dict(enumerate(byte_characters()))
 
     def __missing__(self, word: str) -> bytes:
         self.learn([word])
         return self[word]
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words side by side; a token belongs to the word that it begins in."""
+        """Encode new words.
+
+        The tokenizer's normaliser only lower-cases Latin letters, and a word of them is one
+        pre-token, so its bytes can go straight to the BPE model.  The others are encoded
+        side by side; a token belongs to the word that it begins in.
+        """
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        merge, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if not word.isalpha() or not word.isascii() and max(word) > "\xff":
+                others.append(word)
+                continue
+            lower = word.lower()
+            if not lower.isascii():
+                lower = lower.encode().decode("latin-1").translate(self._characters)
+            self[word] = np.array([token.id for token in merge(lower)], "<u4").tobytes()
+        if not others:
+            return
+        found = self._tokenizer.encode(" ".join(others), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in others)])
         begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
         cuts = np.searchsorted(begins, starts) * 4
         ids = np.array(found.ids, "<u4").tobytes()
-        self.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        self.update((w, ids[a:b]) for w, a, b in zip(others, cuts, cuts[1:]))
 
 
 @lru_cache(maxsize=1)
