@@ -17,6 +17,7 @@ keys come first; rows with equal keys stay rows of their own; extra columns are
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -42,43 +43,30 @@ PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^ \t\n\r.,])|[^ \t\n\r]+")
 
 
 class WordIds(dict):
-    """The ids of each word as bytes, encoded by the tokenizer when first asked for."""
+    """The ids of each word as bytes, encoded when first asked for.
+
+    The tokenizer's normaliser only lower-cases Latin letters, and a word of them is one
+    pre-token, so its bytes can go straight to the BPE model.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        self._merge = self._tokenizer.model.tokenize
         self._characters = dict(enumerate(byte_characters()))
 
     def __missing__(self, word: str) -> bytes:
-        self.learn([word])
-        return self[word]
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words.
-
-        The tokenizer's normaliser only lower-cases Latin letters, and a word of them is one
-        pre-token, so its bytes can go straight to the BPE model.  The others are encoded
-        side by side; a token belongs to the word that it begins in.
-        """
-        if len(self) >= REMEMBERED:
-            self.clear()
-        merge, others = self._tokenizer.model.tokenize, []
-        for word in words:
-            if not word.isalpha() or not word.isascii() and max(word) > "\xff":
-                others.append(word)
-                continue
+        if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
             lower = word.lower()
             if not lower.isascii():
                 lower = lower.encode().decode("latin-1").translate(self._characters)
-            self[word] = np.array([token.id for token in merge(lower)], "<u4").tobytes()
-        if not others:
-            return
-        found = self._tokenizer.encode(" ".join(others), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in others)])
-        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
-        cuts = np.searchsorted(begins, starts) * 4
-        ids = np.array(found.ids, "<u4").tobytes()
-        self.update((w, ids[a:b]) for w, a, b in zip(others, cuts, cuts[1:]))
+            ids = [token.id for token in self._merge(lower)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -124,8 +112,6 @@ def _packer(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             for doc_id, text, shard in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 words = PIECES.findall(text.as_py() or "")
-                if new := [w for w in set(words) if w not in known]:
-                    known.learn(new)
                 ids = np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4")
                 first, taken, part = written + held, 0, 0
                 while taken < len(ids):
