@@ -9,12 +9,12 @@ share all their steps, others part early.  A node's documents are compared:
    tree.  Over all trees this makes most of a group one component, however large it is, and
    documents of one component need no comparing among themselves;
 2. every document outside the node's largest component with all of other components.  Where
-   that is too much work the node branches deeper first; at the last depth it is done
-   whatever the size.
+   that is too much work the node's documents go to new, deeper trees instead; at the last
+   depth it is done whatever the size.
 
 Pairs whose summaries agree enough are confirmed on the full sets.  Documents with equal
-sets are joined beforehand and take part once.  The number of trees follows from the recall
-wanted for a pair just at the threshold.
+sets are joined beforehand and take part once.  At each depth the number of trees follows
+from the recall wanted for a pair just at the threshold, so deeper trees are more numerous.
 
 Defined results: a null text and one without words have an empty set, are linked with
 nothing and always kept; a text with fewer words than a shingle is one shingle; rows without
@@ -40,7 +40,7 @@ TOKENS = 160
 DEPTHS = (4, 8, 12)
 #: Documents in a node from which on it has a second pivot.
 LARGE_NODE = 8
-#: Comparisons within a node beyond which it branches deeper.
+#: Comparisons within a node beyond which its documents go to deeper trees.
 NODE_WORK = 250_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,19 +88,32 @@ def summary(shingles: Column) -> Column:
     return summarise(shingles)
 
 
-def nodes(tokens: Column, trees: int, depth: int) -> Column:
+def tree_count(depth: int, threshold: float, recall: float) -> int:
+    """How many trees of this depth let a pair just at the threshold meet with chance ``recall``.
+
+    The share of its tokens that agree varies around the threshold, which matters more the
+    deeper the trees are.
+    """
+    chances = [math.comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)]
+    trees = 1
+    while sum(c * (1 - (k / TOKENS) ** depth) ** trees for k, c in enumerate(chances)) > 1 - recall:
+        trees += 1 + trees // 32
+    return trees
+
+
+def nodes(tokens: Column, trees: range, depth: int) -> Column:
     """The node that a document reaches in each tree."""
 
     @F.arrow_udf("array<bigint>")
     def descend(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             own = batch.flatten().to_numpy().reshape(-1, TOKENS).view(np.uint32)
-            path = np.broadcast_to(mixed(np.arange(1, trees + 1, dtype=np.uint64) << np.uint64(40)), (len(own), trees))
+            path = np.broadcast_to(mixed(np.array(trees, np.uint64) << np.uint64(40)), (len(own), len(trees)))
             for _ in range(depth):
                 chosen = np.take_along_axis(own, (path % np.uint64(TOKENS)).astype(np.int64), axis=1)
                 path = mixed(path * np.uint64(0x9E3779B97F4A7C15) + mixed(chosen.astype(np.uint64) + np.uint64(1)))
             yield pa.ListArray.from_arrays(
-                np.arange(0, path.size + 1, trees, dtype=np.int32), np.ascontiguousarray(path).view(np.int64).ravel()
+                np.arange(0, path.size + 1, len(trees), dtype=np.int32), np.ascontiguousarray(path).view(np.int64).ravel()
             )
 
     return descend(tokens)
@@ -130,7 +143,6 @@ def near_duplicates(
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     threshold = percent / 100
-    trees = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** DEPTHS[0]))
     # Four standard deviations of the estimate below the threshold.
     likely = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
 
@@ -143,13 +155,13 @@ def near_duplicates(
     single = known.join(members.where("first = doc_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi").select("doc_id", "tokens")
     single = scratch.table(single, "single")
 
-    links, sets, active = [], None, None
+    links, sets, active, trees = [], None, None, range(1, 1)
     for depth in DEPTHS:
-        reached = single.select("doc_id", F.explode(F.arrays_zip(
-            F.sequence(F.lit(1), F.lit(trees)).alias("tree"), nodes(F.col("tokens"), trees, depth).alias("node"))).alias("n"))
+        trees = range(trees.stop, trees.stop + tree_count(depth, threshold, recall))
+        descending = single if active is None else single.join(active, "doc_id", "left_semi")
+        reached = descending.select("doc_id", F.explode(F.arrays_zip(
+            F.sequence(F.lit(trees[0]), F.lit(trees[-1])).alias("tree"), nodes(F.col("tokens"), trees, depth).alias("node"))).alias("n"))
         reached = reached.select("doc_id", "n.tree", "n.node")
-        if active is not None:
-            reached = reached.join(active, ["doc_id", "tree"], "left_semi")
         shared = reached.groupBy("tree", "node").agg(
             F.min("doc_id").alias("pivot"), F.min_by("doc_id", F.xxhash64("doc_id", "tree")).alias("drawn"), F.count("*").alias("size")
         ).where("size > 1")
@@ -184,7 +196,7 @@ def near_duplicates(
         if depth != DEPTHS[-1]:
             deeper = rest.groupBy("tree", "node", "size").count().where(F.col("count") * F.col("size") > NODE_WORK)
             rest = rest.join(deeper, ["tree", "node"], "left_anti")
-            active = scratch.table(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id", "tree"), f"deeper-{depth}")
+            active = scratch.table(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id").distinct(), f"deeper-{depth}")
         apart = rest.select("tree", "node", F.col("doc_id").alias("b"), F.col("component").alias("group_b")).join(other, "b")
         nearby = grouped.join(rest.select("tree", "node").distinct(), ["tree", "node"], "left_semi").where("doc_id <> pivot")
         nearby = nearby.select("tree", "node", F.col("doc_id").alias("a"), F.col("component").alias("group_a")).join(one, "a")

@@ -56,5 +56,17 @@ def test_deeper_branching_loses_no_link(spark, monkeypatch):
     assert [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)] == groups
 
 
+def test_separate_pairs_on_a_common_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "NODE_WORK", 0)
+    # Made-up texts: both of a pair share 160 of 200 words, texts of different pairs 148 of 212.
+    template = [f"t{i}" for i in range(148)]
+    texts = [
+        " ".join(template + [f"p{pair}-{i}" for i in range(12)] + [f"o{pair}-{one}-{i}" for i in range(20)])
+        for pair in range(150) for one in range(2)
+    ]
+    rows = chosen_path.near_duplicates(text_table(spark, texts), words=1).collect()
+    assert [r.doc_id for r in rows if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_empty_table(spark):
     assert chosen_path.near_duplicates(text_table(spark, [])).count() == 0
