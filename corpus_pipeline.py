@@ -5,7 +5,7 @@ the shared folder and read again, so a lost executor costs one stage at most.
 
 1. language: documents without a recognisable language go;
 2. near duplicates: one document of each group stays;
-3. repeated passages: text that an earlier document holds is cut out;
+3. repeated passages: long passages that earlier documents hold are cut out;
 4. mixture: documents are repeated until the sources have their target weights;
 5. tokens: the texts become ids of a byte-level BPE vocabulary.
 """

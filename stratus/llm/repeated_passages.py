@@ -265,22 +265,28 @@ def sampled(texts: DataFrame, ranges: int) -> tuple[np.ndarray, bytes]:
     return splitters, sample
 
 
-def remaining(text: Column, found: Column) -> Column:
-    """What is left of ``text`` without the spans ``found``, and their length and number."""
+def remaining(text: Column, found: Column, shortest: int = 0) -> Column:
+    """What is left of ``text`` without the spans ``found``, and their length and number.
+
+    Spans that touch count as one; those below ``shortest`` bytes stay in the text.
+    """
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in batches:
             rows = []
             for value, listed in zip(texts, lists):
-                data, left, at, n_spans, removed = value.as_py(), [], 0, 0, 0
-                for span in sorted((s["begin"], s["end"]) for s in listed.as_py() or ()):
-                    if span[0] > at or not n_spans:
-                        left.append(data[at : span[0]])
-                        n_spans, at = n_spans + 1, span[0]
-                    removed += max(span[1] - at, 0)
-                    at = max(at, span[1])
-                rows.append((b"".join(left) + data[at:], removed, n_spans))
+                data, left, at, whole = value.as_py(), [], 0, []
+                for begin, end in sorted((s["begin"], s["end"]) for s in listed.as_py() or ()):
+                    if whole and begin <= whole[-1][1]:
+                        whole[-1][1] = max(whole[-1][1], end)
+                    else:
+                        whole.append([begin, end])
+                whole = [(begin, end) for begin, end in whole if end - begin >= shortest]
+                for begin, end in whole:
+                    left.append(data[at:begin])
+                    at = end
+                rows.append((b"".join(left) + data[at:], sum(end - begin for begin, end in whole), len(whole)))
             yield pa.StructArray.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64()))],
                 ["kept", "n_removed", "n_spans"],

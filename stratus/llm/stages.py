@@ -19,6 +19,8 @@ from stratus.llm.jobs import tokenizer_file
 
 #: A small source is read at most this often.
 MOST_REPEATS = 2.0
+#: Bytes from which on a repeated span is a passage, about 40 words; shorter ones are common phrases.
+PASSAGE = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,18 +38,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document holds; a document with nothing left goes.
+    """Cut passages that earlier documents hold; a document with nothing left goes.
 
+    Repeated spans below ``PASSAGE`` bytes stay, so that sentences are not torn apart.
     A character that a cut runs through is removed whole, as are replacement characters.
     """
     limit_batches(spark)
     texts = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     spans = repeated_passages.repeated_spans(texts.where("key is not null")).withColumnsRenamed({"key": "doc_id", "found": "_found"})
     body = F.coalesce("text", F.lit("")).cast("binary")
-    cut = docs.join(spans, "doc_id", "left").withColumn("_left", repeated_passages.remaining(body, F.col("_found"))["kept"])
-    whole = F.replace(F.make_valid_utf8(F.col("_left").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(whole)
-    return cut.withColumn("text", text).where(F.col("_found").isNull() | (F.trim("text") != "")).select(docs.columns)
+    cut = docs.join(spans, "doc_id", "left").withColumn("_left", repeated_passages.remaining(body, F.col("_found"), PASSAGE))
+    whole = F.replace(F.make_valid_utf8(F.col("_left.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    untouched = F.col("_left.n_spans") == 0
+    text = F.when(untouched, F.col("text")).otherwise(whole)
+    return cut.withColumn("text", text).where(untouched | (F.trim("text") != "")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

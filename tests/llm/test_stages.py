@@ -16,6 +16,15 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, odd):
     assert stages.encode(spark, mixed, odd).where("not exact").count() == 0
 
 
+def test_only_whole_passages_are_cut(spark):
+    # Made-up texts: a phrase of 79 bytes and a passage of 60 words, each in two documents.
+    phrase = "as everybody in the small town by the river had known for a very long time now,"
+    passage = " ".join(f"word{i}" for i in range(60))
+    texts = [f"First {phrase} it rained.", f"Second, {phrase} it snowed.", f"Third {passage} ends.", f"Fourth: {passage}; over."]
+    rows = stages.cut_repeated_passages(spark, text_table(spark, texts), "").collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate([*texts[:3], "Fourth:; over."]))
+
+
 def test_empty_table(spark):
     docs = text_table(spark, [])
     for stage in (stages.keep_known_languages, stages.keep_one_of_each_group, stages.cut_repeated_passages, stages.mix_sources, stages.encode):
