@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST = 3
+#: Two spaces, the only n-gram without a letter; texts of every script that end in a full stop have it.
+BLANK = 32 << 21 | 32
 
 
 def letter_codes() -> np.ndarray:

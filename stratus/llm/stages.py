@@ -24,10 +24,15 @@ PASSAGE = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no recognisable language."""
+    """Drop documents that have no recognisable language.
+
+    A score of 0 means that a text shares no n-gram with any profile; blanks don't count.
+    """
     limit_batches(spark)
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), language_id.learn_profiles(docs)))
-    return found.where(F.col("_found.lang_pred") != language_id.UNKNOWN).drop("_found")
+    learned = language_id.learn_profiles(docs)
+    profiles = {lang: [gram for gram in grams if gram != language_id.BLANK] for lang, grams in learned.items()}
+    found = docs.withColumn("_found", language_id.language_of(F.col("text"), profiles))
+    return found.where(F.col("_found.score") > 0).drop("_found")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

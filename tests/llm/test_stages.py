@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from stratus.llm import stages
 
 from .helpers import text_table
@@ -16,6 +18,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, odd):
     assert stages.encode(spark, mixed, odd).where("not exact").count() == 0
 
 
+def test_a_script_without_a_profile_is_no_known_language(spark):
+    docs = text_table(spark, ["The cat sat on the mat.", "Η γάτα κάθεται.", "12 + 3"])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == 0, F.col("lang")))
+    assert [r.doc_id for r in stages.keep_known_languages(spark, docs, "").collect()] == [0]
+
+
 def test_only_whole_passages_are_cut(spark):
     # Made-up texts: a phrase of 79 bytes and a passage of 60 words, each in two documents.
     phrase = "as everybody in the small town by the river had known for a very long time now,"
