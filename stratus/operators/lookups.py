@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from stratus.functions.payload import is_one_value
 
+#: Ids of 2 ** RANGE_BITS neighbouring positions are joined in one task.
+RANGE_BITS = 14
 _CORRUPT = "_corrupt_record"
 _ID_ONLY = T.StructType([
     T.StructField("id", T.LongType()),
@@ -65,9 +67,15 @@ def _ordered_id_list() -> Column:
 def city_id_list(resolved: DataFrame) -> DataFrame:
     """All resolved ids as one comma-separated string in list order; '' when none.
 
+    Ids are joined within ranges of positions first, so only one string per range meets in
+    the last step.  The result is still a single value: long lists are better read as the
+    rows of ``resolve_city_ids``.
+
     Column: city_ids.
     """
-    return resolved.agg(F.coalesce(_ordered_id_list(), F.lit("")).alias("city_ids"))
+    parts = resolved.groupBy(F.shiftright("position", RANGE_BITS).alias("range")).agg(_ordered_id_list().alias("part"))
+    whole = F.expr("listagg(part, ',') WITHIN GROUP (ORDER BY range)")
+    return parts.agg(F.coalesce(whole, F.lit("")).alias("city_ids"))
 
 
 def city_id_list_by_country(lookups: DataFrame) -> DataFrame:

@@ -46,3 +46,11 @@ def test_malformed_bodies_are_rejected(spark, case):
 def test_malformed_lookup_answers_do_not_resolve(spark, body):
     answers = spark.createDataFrame([(1, "x", 200, body)], "position long, query_name string, status_code int, body string")
     assert lookups.resolve_city_ids(answers).count() == 0
+
+
+def test_city_ids_are_joined_by_ranges_of_positions(spark):
+    resolved = spark.range(-20_000, 40_000).selectExpr("id AS position", "id * 7 AS city_id").repartition(5)
+    listed = lookups.city_id_list(resolved)
+    assert listed.first().city_ids == ",".join(str(i * 7) for i in range(-20_000, 40_000))
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # the ranges, then their strings
