@@ -15,6 +15,7 @@ from stratus.llm import (
     byte_bpe,
     chosen_path,
     collision_counting,
+    exact_copies as copies,
     id_planes,
     language_id,
     line_cleaning,
@@ -110,3 +111,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), profiles).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of each document, and which document of it stays."""
+    return copies.exact_copies(table(spark, folder, "documents"))
