@@ -24,9 +24,9 @@ PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# Observation times that a TIMESTAMP can hold: 0001-01-01 to 9999-12-31, as epoch seconds.
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799
+# Observation times that a TIMESTAMP can hold in 64 bits of microseconds, as epoch seconds.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
+MIN_EPOCH_SECONDS = -MAX_EPOCH_SECONDS
 
 
 def parse_body(body: Column | str) -> Column:
@@ -49,6 +49,11 @@ def _text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def _first_weather(parsed: Column, key: str) -> Column:
+    """A value of the first ``weather`` element, as a variant."""
+    return F.try_variant_get(F.get(parsed["weather"], 0), f"$.{key}", "variant")
+
+
 def epoch_to_utc(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
     s = _col(seconds)
@@ -63,13 +68,12 @@ def plain_text(ts: Column | str) -> Column:
     Rendered by casting, not ``date_format``: the formatter passes through the
     session time zone, which moves wall times that fall in its daylight-saving gap.
     """
-    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+    return F.substring_index(_col(ts).cast("timestamp_ntz").cast("string"), ".", 1)
 
 
 def iso_text(ts: Column | str) -> Column:
     """A UTC wall-clock time as ``YYYY-MM-DDTHH:MM:SS+00:00`` (the hosted store's form)."""
-    text = plain_text(ts)
-    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("+00:00"))
+    return F.concat(F.replace(plain_text(ts), F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def _col(c: Column | str) -> Column:
@@ -98,7 +102,8 @@ def reject_reason(body: Column | str, parsed: Column | str) -> Column:
     main_text = F.get_json_object(b, "$.main")
     first_text = F.get_json_object(b, "$.weather[0]")
     weather = p["weather"]
-    first = F.get(weather, 0)
+    first = {k: _first_weather(p, k) for k in ("main", "description", "icon")}
+    first_type = F.schema_of_variant(F.get(weather, 0))
 
     checks: list[tuple[Column, str]] = [
         (b.isNull(), "body is NULL"),
@@ -118,6 +123,7 @@ def reject_reason(body: Column | str, parsed: Column | str) -> Column:
         (corrupt | ~(_is_text(p["name"]) & _is_text(p["sys"]["country"])), "a used value has the wrong type"),
         (~(_is_text(first["main"]) & _is_text(first["description"]) & _is_text(first["icon"])),
          "a used value has the wrong type"),
+        (~(F.startswith(first_type, F.lit("OBJECT")) | (first_type == "VOID")), "a used value has the wrong type"),
         (p["id"].isNull(), "id is NULL"),
         (p["dt"].isNull(), "dt is NULL"),
         (~p["dt"].between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), "dt is out of range"),
@@ -144,7 +150,6 @@ def observation_columns(parsed: Column | str) -> list[Column]:
     """The flat observation of a valid body, in :data:`stratus.schemas.OBSERVATION` order
     (without ``seq``)."""
     p = _col(parsed)
-    first = F.get(p["weather"], 0)
     main = p["main"]
     return [
         p["id"].alias("city_id"),
@@ -152,9 +157,7 @@ def observation_columns(parsed: Column | str) -> list[Column]:
         _text(p["sys"]["country"]).alias("country"),
         coordinate(p["coord"]["lat"]).alias("latitude"),
         coordinate(p["coord"]["lon"]).alias("longitude"),
-        _text(first["main"]).alias("main"),
-        _text(first["description"]).alias("description"),
-        _text(first["icon"]).alias("icon"),
+        *[_text(_first_weather(p, k)).alias(k) for k in ("main", "description", "icon")],
         main["temp"].alias("temperature"),
         main["feels_like"].alias("feels_like"),
         main["temp_min"].alias("temp_min"),

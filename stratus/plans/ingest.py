@@ -26,9 +26,9 @@ from stratus.functions.payload import iso_text, plain_text
 from stratus.operators import dimensions as D
 from stratus.operators import facts as X
 from stratus.operators import responses as R
-from stratus.plans.store import WeatherStore
+from stratus.plans.store import DIMENSION_TABLES, WeatherStore
 from stratus.plans.views import publish
-from stratus.schemas import CITY_COLUMNS, CONDITION_COLUMNS, OBSERVATION_COLUMNS
+from stratus.schemas import CITY_COLUMNS, CONDITION_COLUMNS, OBSERVATION_COLUMNS, RECORD_COLUMNS
 from stratus.session import materialize
 from stratus.sources.tables import table_path
 
@@ -138,6 +138,27 @@ def ingest_classified(
     return BatchResult(batch_id, False, store)
 
 
+def import_records(store: WeatherStore, records: DataFrame, batch_id: str) -> BatchResult:
+    """Append finished observation records, ids included, as one committed batch.
+
+    An import that is repeated under its ``batch_id`` adds nothing.
+    """
+    store.refresh()
+    if store.committed(batch_id) is not None:
+        return BatchResult(batch_id, True, store)
+    attempt, keys = store.new_attempt(batch_id), store.max_keys()
+    written = materialize(records.select(*RECORD_COLUMNS), table_path(attempt, "weather_records"))
+    store.table("wind_data").limit(0).write.parquet(table_path(attempt, "wind_data"))
+    for name in DIMENSION_TABLES:
+        store.table(name).write.parquet(table_path(attempt, name))
+    count, last = written.agg(F.count("*"), F.max("record_id")).first()
+    store.commit(
+        batch_id, attempt, new_records=count, max_record_id=max(keys["record_id"], last or 0),
+        max_wind_id=keys["wind_id"], max_condition_id=keys["condition_id"],
+    )
+    return BatchResult(batch_id, False, store)
+
+
 LANDING_DAY = "landing_day"
 
 
@@ -166,13 +187,22 @@ def backfill_by_day(
     """Ingest a backlog one landing day at a time, oldest first.
 
     Day n reads only what days before it committed; each day is one committed
-    batch named ``day=YYYY-MM-DD``, so a rerun skips finished days.  Responses
-    without a landing time belong to no day and are not ingested.
+    batch named ``day=YYYY-MM-DD``.  Requests that a committed batch handled are left
+    out, so a rerun changes nothing; what a later backlog adds to a finished day is one
+    more batch of that day.  Responses without a landing time belong to no day and are
+    not ingested.
     """
     staged = stage_by_landing_day(responses, store.new_attempt("_backlog"))
+    store.refresh()
+    span = staged.agg(F.min("seq"), F.max("seq")).first()
+    seen = None if span[0] is None else store.processed_seqs(span[0], span[1])
+    if seen is not None:
+        staged = staged.join(seen, "seq", "left_anti")
     results = []
     for day in landing_days(staged):
         day_rows = staged.where(F.col(LANDING_DAY) == F.lit(day)).drop(LANDING_DAY)
-        results.append(ingest_classified(store, day_rows, f"day={day.isoformat()}", city_policy))
+        name = f"day={day.isoformat()}"
+        earlier = sum(c.batch_id.split("+")[0] == name for c in store.commits())
+        results.append(ingest_classified(store, day_rows, f"{name}+{earlier}" if earlier else name, city_policy))
     publish(store)
     return results

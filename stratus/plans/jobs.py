@@ -9,6 +9,8 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import analytics as A
@@ -17,7 +19,7 @@ from stratus.operators import lookups as L
 from stratus.operators import quality as Q
 from stratus.operators import responses as R
 from stratus.operators.keys import assign_dense_ids, max_key
-from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, ingest_batch
+from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, import_records, ingest_batch
 from stratus.plans.store import WeatherStore
 from stratus.plans.views import files_as_relations, register_analysis_views as _register_views
 from stratus.schemas import (
@@ -349,13 +351,12 @@ def hosted_to_local_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfer_tables(spark, _stored(spark, tables_dir), f"{run}/csv", f"{run}/local")
 
 
-def import_records_csv_into(spark: SparkSession, csv_path: str, table_dir: str) -> DataFrame:
-    """Bulk-load a hosted-store CSV export of observations and append it to the
-    observation table under ``table_dir``; returns the loaded rows."""
-    loaded = load_hosted_records_csv(spark, csv_path).select(*RECORD_COLUMNS)
-    target = table_path(table_dir, "weather_records")
-    loaded.write.mode("append").parquet(target)
-    return loaded
+def import_records_csv_into(store: WeatherStore, csv_path: str) -> DataFrame:
+    """Bulk-load a hosted-store CSV export of observations into the stored table, once.
+
+    Returns the loaded rows; importing the same folder again adds nothing."""
+    name = f"import-{sha256(csv_path.encode()).hexdigest()[:16]}"
+    return import_records(store, load_hosted_records_csv(store.spark, csv_path), name).output("weather_records")
 
 
 # --- streams over the landed responses -------------------------------------------------

@@ -107,6 +107,7 @@ ALL_TABLES = {**STORED_TABLES, **INPUT_TABLES}
 CORRUPT_COLUMN = "_corrupt_record"
 
 # Text fields are read as variants, which keep the JSON type: a number there is an error.
+# So are the elements of ``weather``, of which only the first is used and checked.
 PAYLOAD = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.VariantType()),
@@ -116,11 +117,7 @@ PAYLOAD = T.StructType([
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
     ])),
-    T.StructField("weather", T.ArrayType(T.StructType([
-        T.StructField("main", T.VariantType()),
-        T.StructField("description", T.VariantType()),
-        T.StructField("icon", T.VariantType()),
-    ]))),
+    T.StructField("weather", T.ArrayType(T.VariantType())),
     T.StructField("main", T.StructType([
         T.StructField("temp", T.DoubleType()),
         T.StructField("feels_like", T.DoubleType()),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratus.functions.payload import iso_text, plain_text
 from stratus.operators import keys as K
 from stratus.operators import responses as R
-from stratus.plans.ingest import backfill_by_day, ingest_batch
+from stratus.plans.ingest import backfill_by_day, import_records, ingest_batch
 from stratus.plans.store import WeatherStore
 from stratus.schemas import API_RESPONSES, RECORD_COLUMNS, STORED_TABLES
 from stratus.sources.csv_io import export_csv, import_csv, iso_to_utc
@@ -139,6 +139,29 @@ def test_backfill_day_by_day_equals_one_batch(spark):
     )
 
 
+def test_a_finished_day_takes_what_a_later_backlog_adds(spark):
+    # Responses made up for the test, two of them for one day.
+    bodies = [(200, _body()), (200, _body(dt=1735689700)), (200, "no object")]
+    landed = _responses(spark, bodies)
+    store = WeatherStore(spark, tempfile.mkdtemp(prefix="store-"))
+    backfill_by_day(store, landed.where("seq = 1"))
+    assert len(backfill_by_day(store, landed)) == 1
+    assert sorted(r.record_id for r in store.table("weather_records").collect()) == [1, 2]
+    assert store.outputs("report").count() == 3
+    assert backfill_by_day(store, landed) == [] and len(store.commits()) == 2
+
+
+def test_an_import_is_appended_once(spark):
+    folder = data_dir("odd")
+    store = _store(spark, folder)
+    new = read_table(spark, folder, "weather_records").withColumn("record_id", F.col("record_id") + 10**6)
+    first, again = import_records(store, new, "hosted"), import_records(store, new, "hosted")
+    assert not first.reran and again.reran
+    assert store.table("weather_records").count() == 2 * new.count()
+    assert store.table("cities").count() == read_table(spark, folder, "cities").count()
+    assert store.max_keys()["record_id"] == new.agg(F.max("record_id")).first()[0]
+
+
 def test_a_second_landing_of_the_same_requests_is_not_ingested_again(spark):
     folder = data_dir("odd")
     store = _store(spark, folder)

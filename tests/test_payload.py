@@ -19,6 +19,9 @@ TEXT = json.dumps(GOOD)
 BAD = {
     "number as name": json.dumps(GOOD | {"name": 5}),
     "object as country": json.dumps(GOOD | {"sys": {"country": {"code": "AA"}}}),
+    "text as first condition": json.dumps(GOOD | {"weather": ["cloudy"]}),
+    "list as first condition": json.dumps(GOOD | {"weather": [["cloudy"]]}),
+    "null as first condition": json.dumps(GOOD | {"weather": [None]}),
     "number as condition": json.dumps(GOOD | {"weather": [{"main": 7, "description": "d", "icon": "i"}]}),
     "single quotes": TEXT.replace('"', "'"),
     "text after the object": TEXT + " tail",
@@ -34,9 +37,20 @@ def outcome(spark, body):
 
 def test_good_bodies_are_stored(spark):
     assert outcome(spark, TEXT) == ("inserted", "Ash")
+    for later in ("cloudy", None, 5, ["x"], {"main": 7}):
+        assert outcome(spark, json.dumps(GOOD | {"weather": [*GOOD["weather"], later]})) == ("inserted", "Ash")
     assert outcome(spark, json.dumps(GOOD | {"name": None})) == ("inserted", None)
 
 
+@pytest.mark.parametrize("dt, text", [
+    (253402300800, "+10000-01-01 00:00:00"), (-62135596801, "0000-12-31 23:59:59"), (0, "1970-01-01 00:00:00"),
+])
+def test_far_dates_are_stored(spark, dt, text):
+    landed = spark.createDataFrame([(1, "1", 200, json.dumps(GOOD | {"dt": dt}), None)], API_RESPONSES)
+    times = responses.observation_time_text(responses.parse_observations(landed)).select("plain_text", "iso_text")
+    assert tuple(times.first()) == (text, text.replace(" ", "T") + "+00:00")
+
+
 @pytest.mark.parametrize("case", BAD)
 def test_malformed_bodies_are_rejected(spark, case):
     assert outcome(spark, BAD[case])[0] == "rejected"
