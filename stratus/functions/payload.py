@@ -62,6 +62,15 @@ def epoch_to_utc(seconds: Column | str) -> Column:
     return F.when(in_range, shifted)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one wall-clock time to another, fractions dropped.
+
+    ``timestamp_diff`` passes through the session time zone, whose daylight-saving gap
+    would add an hour.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")
+
+
 def plain_text(ts: Column | str) -> Column:
     """A UTC wall-clock time as ``YYYY-MM-DD HH:MM:SS`` (the local store's form).
 

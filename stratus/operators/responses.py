@@ -9,7 +9,7 @@ responses that are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.payload import (
@@ -19,6 +19,7 @@ from stratus.functions.payload import (
     parse_body,
     plain_text,
     reject_reason,
+    seconds_between,
 )
 from stratus.schemas import OBSERVATION_COLUMNS
 
@@ -123,15 +124,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_report_columns(classified: DataFrame) -> DataFrame:
+def ingest_report_columns(classified: DataFrame, *more: Column) -> DataFrame:
     """The outcome line of every classified row, without deduplication.
 
-    Columns: seq, request_key, outcome, status_code, city_name, reason.
+    Columns: seq, request_key, outcome, status_code, city_name, reason, then ``more``.
     """
     return classified.select(
         "seq", "request_key", "outcome", "status_code",
         F.when(F.col("outcome") == INSERTED, F.col("city_name")).alias("city_name"),
-        "reason",
+        "reason", *more,
     )
 
 
@@ -191,7 +192,7 @@ def observation_lag(classified: DataFrame) -> DataFrame:
         .select("seq", "city_id", "recorded_at", "fetched_at")
         .dropDuplicates(["seq"])
     )
-    lag = F.timestamp_diff("SECOND", F.col("recorded_at"), F.col("fetched_at"))
+    lag = seconds_between("recorded_at", "fetched_at")
     return valid.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.avg(lag).alias("avg_lag_seconds"),

@@ -18,8 +18,10 @@ from stratus.operators import dimensions as D
 from stratus.operators import lookups as L
 from stratus.operators import quality as Q
 from stratus.operators import responses as R
+from stratus.operators import timelines as TL
 from stratus.operators.keys import assign_dense_ids, max_key
 from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, import_records, ingest_batch
+from stratus.plans.rollups import DailyRollups
 from stratus.plans.store import WeatherStore
 from stratus.plans.views import files_as_relations, register_analysis_views as _register_views
 from stratus.schemas import (
@@ -359,6 +361,32 @@ def import_records_csv_into(store: WeatherStore, csv_path: str) -> DataFrame:
     return import_records(store, load_hosted_records_csv(store.spark, csv_path), name).output("weather_records")
 
 
+# --- rollups and timelines -----------------------------------------------------------------
+
+def refresh_daily_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city days that the landed responses changed in the stored daily table."""
+    rollups = DailyRollups(spark, f"{new_run_dir(spark, 'rollups')}/daily")
+    rollups.load(read_table(spark, tables_dir, "weather_records"))
+    return rollups.refresh(_responses(spark, tables_dir), "api_responses")
+
+
+def late_record_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.late_records(read_table(spark, tables_dir, "weather_records"), new_run_dir(spark, "late-records"))
+
+
+def poll_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.poll_outages(R.classify(_responses(spark, tables_dir)), new_run_dir(spark, "poll-outages"))
+
+
+def condition_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _t(spark, tables_dir, "weather_records", "cities", "weather_conditions")
+    return TL.condition_transitions(*tables, new_run_dir(spark, "transitions"))
+
+
+def year_over_year_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.year_over_year(read_table(spark, tables_dir, "weather_records"))
+
+
 # --- streams over the landed responses -------------------------------------------------
 
 def _stream_paths(spark: SparkSession, tables_dir: str, label: str) -> S.StreamPaths:

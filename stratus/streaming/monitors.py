@@ -125,9 +125,7 @@ def ingest_report_stream(spark: SparkSession, paths: StreamPaths,
                          trigger: dict | None = None) -> StreamingQuery:
     """One outcome line per distinct request, kept by landing day."""
     def lines(responses: DataFrame) -> DataFrame:
-        classified = R.classify(responses)
-        days = responses.select("seq", F.to_date("fetched_at").alias("day"))
-        return R.ingest_report_columns(classified).join(days, "seq")
+        return R.ingest_report_columns(R.classify(responses), F.to_date("fetched_at").alias("day"))
 
     return _merged(spark, report_table(spark, paths), lines, paths, trigger)
 

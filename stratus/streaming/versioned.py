@@ -5,7 +5,7 @@ merges the result into the table.  The recorded requests are kept by landing day
 delivery carries the landing time of the first, so only the days in the batch are looked
 at, and a request may land however late.
 
-The new version of every touched partition, and the batch's requests, are written into fresh
+The new version of every touched partition, and the numbers of the batch's requests, are written into fresh
 folders and become visible together when rows naming them are appended to the commit log.
 A half-written version is never read, a replayed micro-batch changes nothing, and a new
 checkpoint over an existing table adds only what is new.
@@ -14,7 +14,7 @@ checkpoint over an existing table adds only what is new.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.session import materialize
+
 _COMMIT = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
@@ -108,18 +110,26 @@ class VersionedTable:
             frames.append(df)
         return reduce(DataFrame.unionByName, frames)
 
-    def merge(self, responses: DataFrame, batch: str, result: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``result`` of one micro-batch's new requests (the ``foreachBatch`` function)."""
+    def merge(self, responses: DataFrame, batch: str,
+              result: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Merge ``result`` of one micro-batch's new requests (the ``foreachBatch`` function).
+
+        Returns what was merged, or None if the micro-batch changes nothing."""
         if self.committed(batch):
-            return
+            return None
         new, days = self._unrecorded(responses)
-        if not days:
-            return
+        return self.add(result(new), batch, new.select("seq"), days) if days else None
+
+    def add(self, rows: DataFrame, batch: str, requests: DataFrame | None = None,
+            days: Iterable[str] = ()) -> DataFrame | None:
+        """Merge finished rows, and record the ``requests`` (their ``seq``) that they come from."""
+        if self.committed(batch):
+            return None
         version = 1 + (self._highest() or 0)
         path = f"{self.root}/versions/{version:012d}-{uuid.uuid4().hex[:8]}"
-        new.write.parquet(f"{path}/responses")
-        new = self.spark.read.schema(new.schema).parquet(f"{path}/responses")
-        updates = result(new).select(*self.schema.names)
+        updates = materialize(rows.select(*self.schema.names), f"{path}/updates")
+        if requests is not None:
+            requests.write.parquet(f"{path}/requests")
         # Partition values a micro-batch touches: a handful of days, never rows.
         touched = [r[0] for r in updates.select(self._part()).distinct().collect()]
         if touched:
@@ -128,9 +138,11 @@ class VersionedTable:
                 previous = previous.where(self._part().isin(touched))
             together = previous.unionByName(updates).groupBy(*self.keys).agg(*self.merged)
             together.select(*self.schema.names).write.parquet(f"{path}/rows")
-        rows = [(version, batch, part, f"{path}/rows") for part in touched]
-        rows += [(version, batch, day, f"{path}/responses") for day in days]
-        self.spark.createDataFrame(rows, _COMMIT).coalesce(1).write.mode("append").parquet(self._log)
+        log = [(version, batch, part, f"{path}/rows") for part in touched]
+        log += [(version, batch, day, f"{path}/requests") for day in days]
+        if log:
+            self.spark.createDataFrame(log, _COMMIT).coalesce(1).write.mode("append").parquet(self._log)
+        return updates
 
     def _highest(self) -> int | None:
         log = self._commits()
