@@ -8,13 +8,13 @@ share all their steps, others part early.  A node's documents are compared:
 1. with two pivots, the node's smallest document and, in a large node, one drawn for the
    tree.  Over all trees this makes most of a group one component, however large it is, and
    documents of one component need no comparing among themselves;
-2. every document outside the node's largest component with all of other components.  Where
-   that is too much work the node's documents go to new, deeper trees instead; at the last
-   depth it is done whatever the size.
+2. in a small node, every document outside the largest component with all of others;
+3. documents of larger nodes only where they share one of their rarest shingles, which any two
+   that are similar enough do.  This loses no link, however many documents a node has.
 
 Pairs whose summaries agree enough are confirmed on the full sets.  Documents with equal
-sets are joined beforehand and take part once.  At each depth the number of trees follows
-from the recall wanted for a pair just at the threshold, so deeper trees are more numerous.
+sets are joined beforehand and take part once.  The number of trees follows from the recall
+wanted for a pair just at the threshold.
 
 Defined results: a null text and one without words have an empty set, are linked with
 nothing and always kept; a text with fewer words than a shingle is one shingle; rows without
@@ -26,7 +26,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +36,11 @@ from stratus.llm.components import components
 from stratus.session import Scratch
 
 TOKENS = 160
-DEPTHS = (4, 8, 12)
+DEPTH = 4
 #: Documents in a node from which on it has a second pivot.
 LARGE_NODE = 8
-#: Comparisons within a node beyond which its documents go to deeper trees.
-NODE_WORK = 250_000
+#: Comparisons within a node beyond which its documents are compared by their rarest shingles.
+NODE_WORK = 10_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -101,7 +100,7 @@ def tree_count(depth: int, threshold: float, recall: float) -> int:
     return trees
 
 
-def nodes(tokens: Column, trees: range, depth: int) -> Column:
+def nodes(tokens: Column, trees: range) -> Column:
     """The node that a document reaches in each tree."""
 
     @F.arrow_udf("array<bigint>")
@@ -109,7 +108,7 @@ def nodes(tokens: Column, trees: range, depth: int) -> Column:
         for batch in batches:
             own = batch.flatten().to_numpy().reshape(-1, TOKENS).view(np.uint32)
             path = np.broadcast_to(mixed(np.array(trees, np.uint64) << np.uint64(40)), (len(own), len(trees)))
-            for _ in range(depth):
+            for _ in range(DEPTH):
                 chosen = np.take_along_axis(own, (path % np.uint64(TOKENS)).astype(np.int64), axis=1)
                 path = mixed(path * np.uint64(0x9E3779B97F4A7C15) + mixed(chosen.astype(np.uint64) + np.uint64(1)))
             yield pa.ListArray.from_arrays(
@@ -133,6 +132,36 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(other, "b").join(one, "a").where(enough).select("a", "b")
 
 
+def with_components(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each document of each node with its ``component`` and the node's largest one, ``main``."""
+    grouped = placed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    largest = (
+        grouped.groupBy("tree", "node", "component").agg(F.count("*").alias("members"))
+        .groupBy("tree", "node").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("n"))
+    )
+    return grouped.join(largest.where("n > 1").drop("n"), ["tree", "node"])
+
+
+def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """Nodes of documents that share one of their rarest shingles.
+
+    Two sets that are similar enough share a shingle among the rarest ``1 - threshold`` of
+    both, and the smaller set has it among its ``first``, which are fewer still.  So near copies
+    that each have their own changes meet only where they can be similar enough.
+    """
+    single = sets.select("doc_id", F.size("shingles").alias("length"), F.explode("shingles").alias("node"))
+    held = single.groupBy("node").agg(F.count("*").alias("n"))
+    ordered = single.join(held, "node").groupBy("doc_id", "length").agg(F.array_sort(F.collect_list(F.struct("n", "node"))).alias("rare"))
+    beyond = lambda share: F.col("length") - F.ceil(F.col("length") * share - 1e-6) + 1
+    chosen = ordered.select("doc_id", "length", F.posexplode(F.slice("rare", F.lit(1), beyond(threshold).cast("int"))).alias("at", "token"))
+    chosen = chosen.where("token.n > 1").select(
+        F.lit(0).alias("tree"), F.col("token.node").alias("node"), "doc_id", "length",
+        (F.col("at") < beyond(2 * threshold / (1 + threshold))).alias("first"),
+    )
+    return chosen.join(chosen.where("first").select("node").distinct(), "node", "left_semi")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.9999, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -155,58 +184,58 @@ def near_duplicates(
     single = known.join(members.where("first = doc_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi").select("doc_id", "tokens")
     single = scratch.table(single, "single")
 
-    links, sets, active, trees = [], None, None, range(1, 1)
-    for depth in DEPTHS:
-        trees = range(trees.stop, trees.stop + tree_count(depth, threshold, recall))
-        descending = single if active is None else single.join(active, "doc_id", "left_semi")
-        reached = descending.select("doc_id", F.explode(F.arrays_zip(
-            F.sequence(F.lit(trees[0]), F.lit(trees[-1])).alias("tree"), nodes(F.col("tokens"), trees, depth).alias("node"))).alias("n"))
-        reached = reached.select("doc_id", "n.tree", "n.node")
-        shared = reached.groupBy("tree", "node").agg(
-            F.min("doc_id").alias("pivot"), F.min_by("doc_id", F.xxhash64("doc_id", "tree")).alias("drawn"), F.count("*").alias("size")
-        ).where("size > 1")
-        placed = scratch.table(reached.join(shared, ["tree", "node"]), f"placed-{depth}")
-        if sets is None:
-            wanted = placed.select("doc_id").distinct()
-            sets = scratch.table(
-                texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .select("doc_id", shingle_set(F.col("text"), words).alias("shingles")), "sets",
-            )
-
-        # 1. Every document with its node's pivots.
-        pivots = placed.select("doc_id", F.explode(F.array(
-            "pivot", F.when(F.col("size") >= LARGE_NODE, F.col("drawn")))).alias("pivot")).where("doc_id <> pivot")
-        pairs = pivots.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
-        one, other = (single.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
-        alike = pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
-        links.append(scratch.table(confirmed(alike, sets, percent), f"to-pivots-{depth}"))
-
-        # 2. Those outside the node's largest component with all that are apart from them.
-        groups = components(reduce(DataFrame.union, links))
-        grouped = placed.where("size > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        grouped = grouped.select("tree", "node", "doc_id", "size", "pivot", F.coalesce("component", "doc_id").alias("component"))
-        largest = (
-            grouped.groupBy("tree", "node", "component").agg(F.count("*").alias("members"))
-            .groupBy("tree", "node").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
+    trees = range(1, 1 + tree_count(DEPTH, threshold, recall))
+    reached = single.select("doc_id", F.explode(F.arrays_zip(
+        F.sequence(F.lit(trees[0]), F.lit(trees[-1])).alias("tree"), nodes(F.col("tokens"), trees).alias("node"))).alias("n"))
+    reached = reached.select("doc_id", "n.tree", "n.node")
+    shared = reached.groupBy("tree", "node").agg(
+        F.min("doc_id").alias("pivot"), F.min_by("doc_id", F.xxhash64("doc_id", "tree")).alias("drawn"), F.count("*").alias("size")
+    ).where("size > 1")
+    placed = scratch.table(reached.join(shared, ["tree", "node"]), "placed")
+    sets = scratch.table(
+        texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .select("doc_id", shingle_set(F.col("text"), words).alias("shingles")), "sets",
+    )
+
+    # 1. Every document with its node's pivots.
+    pivots = placed.select("doc_id", F.explode(F.array(
+        "pivot", F.when(F.col("size") >= LARGE_NODE, F.col("drawn")))).alias("pivot")).where("doc_id <> pivot")
+    pairs = pivots.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
+    one, other = (single.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
+    alike = pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
+    links = scratch.table(confirmed(alike, sets, percent), "to-pivots")
+
+    def compared(grouped: DataFrame, name: str) -> DataFrame:
+        """Links between the documents outside a node's largest component and all apart from them."""
+        sides = [
+            grouped.select("tree", "node", F.col("doc_id").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in ("component", "main", "length", "first")])
+            for c in "ab"
+        ]
+        apart, nearby = sides[1].where("component_b <> main_b").join(other, "b"), sides[0].join(one, "a")
+        # Of two sets the smaller must have the token among its very first.
+        fit = F.when(F.col("length_a") < F.col("length_b"), F.col("first_a")).when(
+            F.col("length_a") > F.col("length_b"), F.col("first_b")).otherwise(F.col("first_a") | F.col("first_b"))
+        met = apart.join(nearby, ["tree", "node"]).where(
+            (F.col("component_a") != F.col("component_b")) & fit & (agreement("of_a", "of_b") >= likely)
         )
-        grouped = scratch.table(grouped.join(largest, ["tree", "node"]), f"grouped-{depth}")
-        rest = grouped.where("component <> main")
-        if rest.isEmpty():
-            break
-        if depth != DEPTHS[-1]:
-            deeper = rest.groupBy("tree", "node", "size").count().where(F.col("count") * F.col("size") > NODE_WORK)
-            rest = rest.join(deeper, ["tree", "node"], "left_anti")
-            active = scratch.table(grouped.join(deeper, ["tree", "node"], "left_semi").select("doc_id").distinct(), f"deeper-{depth}")
-        apart = rest.select("tree", "node", F.col("doc_id").alias("b"), F.col("component").alias("group_b")).join(other, "b")
-        nearby = grouped.join(rest.select("tree", "node").distinct(), ["tree", "node"], "left_semi").where("doc_id <> pivot")
-        nearby = nearby.select("tree", "node", F.col("doc_id").alias("a"), F.col("component").alias("group_a")).join(one, "a")
-        met = apart.join(nearby, ["tree", "node"]).where((F.col("group_a") != F.col("group_b")) & (agreement("of_a", "of_b") >= likely))
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links.append(scratch.table(confirmed(met, sets, percent), f"others-{depth}"))
-        if depth == DEPTHS[-1] or active.isEmpty():
-            break
-
-    groups = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "first")
+        return scratch.table(confirmed(met, sets, percent), name)
+
+    # 2. In small nodes, those outside the largest component with all that are apart from them.
+    even = placed.where("size > 2").select("tree", "node", "doc_id", F.lit(0).alias("length"), F.lit(True).alias("first"))
+    grouped = scratch.table(with_components(even, components(links)), "grouped")
+    crowded = grouped.groupBy("tree", "node").agg(
+        F.count_if(F.col("component") != F.col("main")).alias("apart"), F.count("*").alias("size")
+    ).where(F.col("apart") * F.col("size") > NODE_WORK).select("tree", "node")
+    links = links.union(compared(grouped.join(crowded, ["tree", "node"], "left_anti"), "in-nodes"))
+
+    # 3. Documents of the other nodes by their rarest shingles.
+    held = scratch.table(grouped.join(crowded, ["tree", "node"], "left_semi").select("doc_id").distinct(), "crowded")
+    if not held.isEmpty():
+        tokens = rare_shingles(sets.join(held, "doc_id", "left_semi"), threshold)
+        links = links.union(compared(scratch.table(with_components(tokens, components(links)), "by-shingle"), "by-shingles"))
+
+    groups = components(links).withColumnRenamed("node", "first")
     scratch.keep_only("members")
     grouped = members.join(groups, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
     return grouped.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -46,7 +46,7 @@ def test_groups_equal_comparing_every_pair(spark):
         assert row.kept == (row.component_id == row.doc_id)
 
 
-def test_deeper_branching_loses_no_link(spark, monkeypatch):
+def test_comparing_by_rare_shingles_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "NODE_WORK", 20)
     random_ = random.Random(6)
     base = [f"w{i}" for i in range(200)]
@@ -70,3 +70,15 @@ def test_separate_pairs_on_a_common_template_are_found(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert chosen_path.near_duplicates(text_table(spark, [])).count() == 0
+
+
+def test_a_large_group_of_distant_copies_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "NODE_WORK", 100)
+    # Made-up texts: copies of one text with changes of their own, of which only some are close enough.
+    random_ = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    texts = [edited(base[: 150 - i % 20], random_.randrange(3, 12), random_) for i in range(250)]
+    _, groups = expected(texts, 2)
+    rows = chosen_path.near_duplicates(text_table(spark, texts), words=2).collect()
+    assert [r.component_id for r in sorted(rows, key=lambda r: r.doc_id)] == groups
+    assert 10 < len(set(groups)) < 250
