@@ -40,7 +40,7 @@ DEPTH = 4
 #: Documents in a node from which on it has a second pivot.
 LARGE_NODE = 8
 #: Comparisons within a node beyond which its documents are compared by their rarest shingles.
-NODE_WORK = 10_000
+NODE_WORK = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -147,8 +147,8 @@ def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """Nodes of documents that share one of their rarest shingles.
 
     Two sets that are similar enough share a shingle among the rarest ``1 - threshold`` of
-    both, and the smaller set has it among its ``first``, which are fewer still.  So near copies
-    that each have their own changes meet only where they can be similar enough.
+    both, and the smaller set has it earlier still.  So near copies that each have their own
+    changes meet only where they can be similar enough.  ``at`` is the shingle's place in the set.
     """
     single = sets.select("doc_id", F.size("shingles").alias("length"), F.explode("shingles").alias("node"))
     held = single.groupBy("node").agg(F.count("*").alias("n"))
@@ -156,10 +156,10 @@ def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     beyond = lambda share: F.col("length") - F.ceil(F.col("length") * share - 1e-6) + 1
     chosen = ordered.select("doc_id", "length", F.posexplode(F.slice("rare", F.lit(1), beyond(threshold).cast("int"))).alias("at", "token"))
     chosen = chosen.where("token.n > 1").select(
-        F.lit(0).alias("tree"), F.col("token.node").alias("node"), "doc_id", "length",
-        (F.col("at") < beyond(2 * threshold / (1 + threshold))).alias("first"),
+        F.lit(0).alias("tree"), F.col("token.node").alias("node"), "doc_id", "length", "at"
     )
-    return chosen.join(chosen.where("first").select("node").distinct(), "node", "left_semi")
+    early = chosen.where(F.col("at") < beyond(2 * threshold / (1 + threshold))).select("node").distinct()
+    return chosen.join(early, "node", "left_semi")
 
 
 def near_duplicates(
@@ -208,13 +208,13 @@ def near_duplicates(
     def compared(grouped: DataFrame, name: str) -> DataFrame:
         """Links between the documents outside a node's largest component and all apart from them."""
         sides = [
-            grouped.select("tree", "node", F.col("doc_id").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in ("component", "main", "length", "first")])
+            grouped.select("tree", "node", F.col("doc_id").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in ("component", "main", "length", "at")])
             for c in "ab"
         ]
         apart, nearby = sides[1].where("component_b <> main_b").join(other, "b"), sides[0].join(one, "a")
-        # Of two sets the smaller must have the token among its very first.
-        fit = F.when(F.col("length_a") < F.col("length_b"), F.col("first_a")).when(
-            F.col("length_a") > F.col("length_b"), F.col("first_b")).otherwise(F.col("first_a") | F.col("first_b"))
+        # What both have from their first common shingle on must be as much as similar sets share.
+        needed = (F.col("length_a") + F.col("length_b")) * (threshold / (1 + threshold)) - 1e-6
+        fit = F.least(F.col("length_a") - F.col("at_a"), F.col("length_b") - F.col("at_b")) >= needed
         met = apart.join(nearby, ["tree", "node"]).where(
             (F.col("component_a") != F.col("component_b")) & fit & (agreement("of_a", "of_b") >= likely)
         )
@@ -222,7 +222,7 @@ def near_duplicates(
         return scratch.table(confirmed(met, sets, percent), name)
 
     # 2. In small nodes, those outside the largest component with all that are apart from them.
-    even = placed.where("size > 2").select("tree", "node", "doc_id", F.lit(0).alias("length"), F.lit(True).alias("first"))
+    even = placed.where("size > 2").select("tree", "node", "doc_id", F.lit(0).alias("length"), F.lit(0).alias("at"))
     grouped = scratch.table(with_components(even, components(links)), "grouped")
     crowded = grouped.groupBy("tree", "node").agg(
         F.count_if(F.col("component") != F.col("main")).alias("apart"), F.count("*").alias("size")
