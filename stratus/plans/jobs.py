@@ -12,14 +12,18 @@ from __future__ import annotations
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.operators import analytics as A
 from stratus.operators import dimensions as D
+from stratus.operators import history as H
 from stratus.operators import lookups as L
+from stratus.operators import places
 from stratus.operators import quality as Q
 from stratus.operators import responses as R
 from stratus.operators import timelines as TL
 from stratus.operators.keys import assign_dense_ids, max_key
+from stratus.plans import percentiles as P
 from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, import_records, ingest_batch
 from stratus.plans.rollups import DailyRollups
 from stratus.plans.store import WeatherStore
@@ -42,6 +46,7 @@ from stratus.sources.csv_io import (
 )
 from stratus.sources.tables import read_table, table_path
 from stratus.streaming import monitors as S
+from stratus.streaming import silences
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -387,6 +392,39 @@ def year_over_year_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.year_over_year(read_table(spark, tables_dir, "weather_records"))
 
 
+def city_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each city with their records; each record is written with what was valid then."""
+    cities, records = _t(spark, tables_dir, "cities", "weather_records")
+    run = new_run_dir(spark, "city-history")
+    obs = R.parse_observations(_responses(spark, tables_dir))
+    versions = _written(H.city_versions(cities, obs, f"{run}/observed"), f"{run}/versions")
+    dated = H.version_of_records(records, versions, f"{run}/events")
+    dated = _written(
+        dated.join(versions.select("city_id", "version", "city_name", "country"), ["city_id", "version"], "left"), f"{run}/records"
+    )
+    counts = dated.where("version is not null").groupBy("city_id", "version").agg(F.count("*").alias("record_count"))
+    return versions.join(counts, ["city_id", "version"], "left").withColumn("record_count", F.coalesce("record_count", F.lit(0)))
+
+
+def flat_weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _t(spark, tables_dir, "weather_records", "cities", "weather_conditions", "wind_data")
+    return _written(H.flat_records(*tables), f"{new_run_dir(spark, 'flat-weather')}/flat_weather.parquet")
+
+
+def temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly percentiles per country, from monthly summaries that are written first."""
+    summaries = P.monthly_summaries(*_t(spark, tables_dir, "weather_records", "cities"))
+    return P.yearly_percentiles(_written(summaries, f"{new_run_dir(spark, 'percentiles')}/monthly.parquet"))
+
+
+def nearby_city_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.nearby_city_check(*_t(spark, tables_dir, "weather_records", "cities"))
+
+
+def suggest_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.suggest_city_names(*_t(spark, tables_dir, "typed_lookups", "cities"))
+
+
 # --- streams over the landed responses -------------------------------------------------
 
 def _stream_paths(spark: SparkSession, tables_dir: str, label: str) -> S.StreamPaths:
@@ -429,6 +467,15 @@ def streaming_dedupe_observations(spark: SparkSession, tables_dir: str) -> DataF
     return S.first_arrivals_table(spark, paths).current().drop("day")
 
 
+def silent_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences after both landings of responses, the second read by a stream of its own."""
+    run = new_run_dir(spark, "silent-cities")
+    for landing in ("api_responses", "later_responses"):
+        paths = S.StreamPaths(table_path(tables_dir, landing), f"{run}/checkpoint-{landing}", f"{run}/output")
+        silences.silence_stream(spark, paths)
+    return silences.silent_cities(silences.city_days_table(spark, paths))
+
+
 def scheduled_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New records with their wind rows after a stream has ingested every landed response."""
     paths = _stream_paths(spark, tables_dir, "stream-ingest")

@@ -95,6 +95,8 @@ INPUT_TABLES = {
     "poll_targets": POLL_TARGETS,
     "api_responses": API_RESPONSES,
     "lookup_responses": LOOKUP_RESPONSES,
+    "later_responses": API_RESPONSES,
+    "typed_lookups": LOOKUP_RESPONSES,
 }
 
 ALL_TABLES = {**STORED_TABLES, **INPUT_TABLES}

@@ -104,8 +104,9 @@ def _run(writer, paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
     return query
 
 
-def _merged(spark: SparkSession, table: VersionedTable, result: Callable[[DataFrame], DataFrame],
-            paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
+def run_merging(spark: SparkSession, table: VersionedTable, result: Callable[[DataFrame], DataFrame],
+                paths: StreamPaths, trigger: dict | None) -> StreamingQuery:
+    """Merge ``result`` of every micro-batch of landed responses into ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, _batch_name(spark, batch_id), result)
 
@@ -127,7 +128,7 @@ def ingest_report_stream(spark: SparkSession, paths: StreamPaths,
     def lines(responses: DataFrame) -> DataFrame:
         return R.ingest_report_columns(R.classify(responses), F.to_date("fetched_at").alias("day"))
 
-    return _merged(spark, report_table(spark, paths), lines, paths, trigger)
+    return run_merging(spark, report_table(spark, paths), lines, paths, trigger)
 
 
 def read_report(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -151,7 +152,7 @@ def latest_weather_stream(spark: SparkSession, paths: StreamPaths,
     """Newest observation per city: the greatest (observation time, seq) wins, so an
     older observation landing late never replaces a newer one."""
     table = latest_weather_table(spark, paths)
-    return _merged(spark, table, lambda r: _valid(r).groupBy("city_id").agg(*table.merged), paths, trigger)
+    return run_merging(spark, table, lambda r: _valid(r).groupBy("city_id").agg(*table.merged), paths, trigger)
 
 
 def country_condition_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
@@ -165,7 +166,7 @@ def country_condition_counts_stream(spark: SparkSession, paths: StreamPaths,
     def counts(responses: DataFrame) -> DataFrame:
         return _valid(responses).groupBy("country", "main").agg(F.count(F.lit(1)).alias("observation_count"))
 
-    return _merged(spark, country_condition_table(spark, paths), counts, paths, trigger)
+    return run_merging(spark, country_condition_table(spark, paths), counts, paths, trigger)
 
 
 def city_peak_wind_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
@@ -184,7 +185,7 @@ def city_peak_wind_stream(spark: SparkSession, paths: StreamPaths,
             F.count(F.lit(1)).alias("observation_count"),
         )
 
-    return _merged(spark, city_peak_wind_table(spark, paths), peaks, paths, trigger)
+    return run_merging(spark, city_peak_wind_table(spark, paths), peaks, paths, trigger)
 
 
 def first_arrivals_table(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
@@ -205,7 +206,7 @@ def first_arrivals_stream(spark: SparkSession, paths: StreamPaths,
             F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
         ).withColumn("day", F.to_date("recorded_at"))
 
-    return _merged(spark, first_arrivals_table(spark, paths), arrivals, paths, trigger)
+    return run_merging(spark, first_arrivals_table(spark, paths), arrivals, paths, trigger)
 
 
 # --- incremental ingest -----------------------------------------------------------------
