@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LINE_END = r"\r\n|[\r\n]"
 SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE}]+"
 SYMBOLS = "#*$%&|<>"
@@ -57,11 +58,11 @@ def sorted_windows(words: Column) -> Column:
 
 def failed_line(line: Column) -> Column:
     """Whether ``line`` breaks a line rule; blank lines never do."""
-    words = F.size(F.split(F.trim(line), rf"[{SPACE}]+"))
+    words = F.regexp_count(line, F.lit(WORD))
     items = F.size(F.split(line, SEPARATORS))
     unfinished = ~line.rlike(SENTENCE_END) & words.between(4, 12)
     menu = line.rlike(NAVIGATION) | ((items >= 4) & (words < 6 * items))
-    return line.rlike(WORD) & (unfinished | menu | line.rlike(BOILERPLATE))
+    return (words > 0) & (unfinished | menu | line.rlike(BOILERPLATE))
 
 
 def clean_documents(
@@ -90,10 +91,10 @@ def clean_documents(
             (F.char_length(body) - F.char_length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
             lines.alias("_lines"),
             F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_repeat_words"),
-            F.array_join(F.filter(F.split(body, "\n"), lambda line: ~failed_line(line)), "\n").alias("clean_text"),
+            F.array_join(F.filter(F.split(body, LINE_END), lambda line: ~failed_line(line)), "\n").alias("clean_text"),
         )
     )
-    n_words, left = F.col("n_words"), F.size(F.split(F.trim(F.col("clean_text")), rf"[{SPACE}]+"))
+    n_words, left = F.col("n_words"), F.regexp_count("clean_text", F.lit(WORD))
     judged = counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),

@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 STEPS = 50
 
 
+#: Bytes of text that make about one token, in scripts with and without spaces.
+TOKEN_BYTES = 4
+BLANKS = " \t\n\x0b\f\r"
+
+
 def token_count(text: Column) -> Column:
-    """Words of ``text``, the unit of shares and budgets."""
-    words = F.size(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " "))
-    return F.when(F.coalesce(F.trim(text), F.lit("")) == "", 0).otherwise(words).cast("long")
+    """About the tokens of ``text``, the unit of shares and budgets; blanks around it don't count."""
+    return F.ceil(F.coalesce(F.octet_length(F.btrim(text, F.lit(BLANKS))), F.lit(0)) / TOKEN_BYTES)
 
 
 def source_key(source: Column) -> Column:

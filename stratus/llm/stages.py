@@ -23,6 +23,16 @@ MOST_REPEATS = 2.0
 PASSAGE = 250
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under names that no operator uses, and the new name of each column."""
+    names = {name: f"c{i}_" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(number).alias(name) for name, number in names.items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no recognisable language.
 
@@ -31,8 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     limit_batches(spark)
     learned = language_id.learn_profiles(docs)
     profiles = {lang: [gram for gram in grams if gram != language_id.BLANK] for lang, grams in learned.items()}
-    found = docs.withColumn("_found", language_id.language_of(F.col("text"), profiles))
-    return found.where(F.col("_found.score") > 0).drop("_found")
+    return docs.where(language_id.language_of(F.col("text"), profiles)["score"] > 0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,19 +58,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that a cut runs through is removed whole, as are replacement characters.
     """
     limit_batches(spark)
-    texts = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    spans = repeated_passages.repeated_spans(texts.where("key is not null")).withColumnsRenamed({"key": "doc_id", "found": "_found"})
-    body = F.coalesce("text", F.lit("")).cast("binary")
-    cut = docs.join(spans, "doc_id", "left").withColumn("_left", repeated_passages.remaining(body, F.col("_found"), PASSAGE))
-    whole = F.replace(F.make_valid_utf8(F.col("_left.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    untouched = F.col("_left.n_spans") == 0
-    text = F.when(untouched, F.col("text")).otherwise(whole)
-    return cut.withColumn("text", text).where(untouched | (F.trim("text") != "")).select(docs.columns)
+    numbered, names = _numbered(docs)
+    key, text = names["doc_id"], names["text"]
+    body = F.coalesce(text, F.lit("")).cast("binary")
+    texts = numbered.select(F.col(key).alias("key"), body.alias("data"))
+    spans = repeated_passages.repeated_spans(texts.where("key is not null")).withColumnRenamed("key", key)
+    cut = numbered.join(spans, key, "left").withColumn("left", repeated_passages.remaining(body, F.col("found"), PASSAGE))
+    whole = F.replace(F.make_valid_utf8(F.col("left.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    untouched = F.col("left.n_spans") == 0
+    cut = cut.withColumn(text, F.when(untouched, F.col(text)).otherwise(whole)).where(untouched | (F.trim(text) != ""))
+    return _named(cut, names)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources towards equal weights; every document stays."""
-    return mixing.mix(docs, most_repeats=MOST_REPEATS).select(docs.columns)
+    numbered, names = _numbered(docs)
+    mixed = mixing.mix(numbered, most_repeats=MOST_REPEATS, key=names["doc_id"], text=names["text"], source=names["source"])
+    return _named(mixed, names)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

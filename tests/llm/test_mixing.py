@@ -52,3 +52,9 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in blank) == [0, 1]
     with pytest.raises(ValueError):
         mixing.mix(docs)
+
+
+def test_tokens_in_every_script(spark):
+    texts = ["\n\r\n", "   ", None, "four words stand here", "日本語のテキスト" * 50]
+    counts = [r.n for r in text_table(spark, texts).orderBy("doc_id").select(mixing.token_count(F.col("text")).alias("n")).collect()]
+    assert counts == [0, 0, 0, 6, 300]

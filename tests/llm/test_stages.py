@@ -33,6 +33,17 @@ def test_only_whole_passages_are_cut(spark):
     assert {r.doc_id: r.text for r in rows} == dict(enumerate([*texts[:3], "Fourth:; over."]))
 
 
+def test_extra_columns_pass_through_whatever_their_names(spark):
+    texts = ["The cat sat on the mat by the door.", "The dog ran to the old mill.", "The cat sat on the mat by the door."]
+    clashing = ["_found", "_left", "found", "left", "key", "data", "n_tokens", "weight", "pass", "mix_position", "_source", "_block", "size"]
+    docs = text_table(spark, texts).withColumns({name: F.concat(F.lit(name), "doc_id") for name in clashing})
+    for stage in (stages.keep_known_languages, stages.keep_one_of_each_group, stages.cut_repeated_passages, stages.mix_sources):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        rows = out.collect()
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in clashing)
+
+
 def test_empty_table(spark):
     docs = text_table(spark, [])
     for stage in (stages.keep_known_languages, stages.keep_one_of_each_group, stages.cut_repeated_passages, stages.mix_sources, stages.encode):
