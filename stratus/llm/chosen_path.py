@@ -202,8 +202,12 @@ def near_duplicates(
         "pivot", F.when(F.col("size") >= LARGE_NODE, F.col("drawn")))).alias("pivot")).where("doc_id <> pivot")
     pairs = pivots.select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
     one, other = (single.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
-    alike = pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
-    links = scratch.table(confirmed(alike, sets, percent), "to-pivots")
+
+    def likely_pairs(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs whose summaries agree enough."""
+        return pairs.join(other, "b").join(one, "a").where(agreement("of_a", "of_b") >= likely).select("a", "b")
+
+    links = scratch.table(confirmed(likely_pairs(pairs), sets, percent), "to-pivots")
 
     def compared(grouped: DataFrame, name: str) -> DataFrame:
         """Links between the documents outside a node's largest component and all apart from them."""
@@ -211,15 +215,14 @@ def near_duplicates(
             grouped.select("tree", "node", F.col("doc_id").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in ("component", "main", "length", "at")])
             for c in "ab"
         ]
-        apart, nearby = sides[1].where("component_b <> main_b").join(other, "b"), sides[0].join(one, "a")
         # What both have from their first common shingle on must be as much as similar sets share.
         needed = (F.col("length_a") + F.col("length_b")) * (threshold / (1 + threshold)) - 1e-6
         fit = F.least(F.col("length_a") - F.col("at_a"), F.col("length_b") - F.col("at_b")) >= needed
-        met = apart.join(nearby, ["tree", "node"]).where(
-            (F.col("component_a") != F.col("component_b")) & fit & (agreement("of_a", "of_b") >= likely)
+        met = sides[1].where("component_b <> main_b").join(sides[0], ["tree", "node"]).where(
+            (F.col("component_a") != F.col("component_b")) & fit
         )
         met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return scratch.table(confirmed(met, sets, percent), name)
+        return scratch.table(confirmed(likely_pairs(met), sets, percent), name)
 
     # 2. In small nodes, those outside the largest component with all that are apart from them.
     even = placed.where("size > 2").select("tree", "node", "doc_id", F.lit(0).alias("length"), F.lit(0).alias("at"))

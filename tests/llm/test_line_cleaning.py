@@ -49,6 +49,6 @@ def test_empty_table(spark):
 
 
 def test_line_ends_do_not_matter(spark):
-    lines = [f"This is line {i} and it ends as a sentence does, with a stop." for i in range(6)] + ["Home | About | Help | Login"]
+    lines = [" ".join(f"word{i}-{k}" for k in range(13)) + "." for i in range(6)] + ["Home | About | Help | Login"]
     rows = line_cleaning.clean_documents(text_table(spark, [end.join(lines) for end in ("\n", "\r\n", "\r")])).collect()
     assert [(r.kept, r.clean_text) for r in rows] == [(True, "\n".join(lines[:-1]))] * 3
