@@ -34,3 +34,21 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found == {(0, 1): 1, (0, 2): 2, (1, 1): 0, (1, 2): 2, (2, 1): 0, (2, 2): 1, (3, 1): 0, (3, 2): 1}
     assert collision_counting.nearest_neighbours(table(spark, odd), F.lit(True)).count() == 0
     assert collision_counting.nearest_neighbours(table(spark, [[1.0]]), F.lit(True)).count() == 0
+
+
+def test_several_blocks_with_repeated_ids_and_shorter_vectors(spark, monkeypatch):
+    monkeypatch.setattr(collision_counting, "VECTORS_A_BLOCK", 40)
+    monkeypatch.setattr(collision_counting, "QUERIES_A_BLOCK", 15)
+    vectors = np.random.default_rng(5).integers(-9, 10, (200, 6)).astype(float)
+    vectors[::7, 4:] = 0.0
+    rows = [(i, v[:4] if i % 7 == 0 else v) for i, v in enumerate(vectors.tolist())]
+    data = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>")
+    found = {}
+    for r in collision_counting.nearest_neighbours(data, F.col("vec_id") % 3 == 0, k=5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    # Blocks this small are verified whole, so the result is exact.
+    for query in range(0, 200, 3):
+        scores = vectors @ vectors[query]
+        best = sorted((i for i in range(200) if i != query), key=lambda i: (-scores[i], i))[:5]
+        assert found.pop(query, []) == [(n, i, scores[i]) for n, i in enumerate(best, 1) if np.any(vectors[query])]
+    assert not found
