@@ -35,10 +35,13 @@ def first_city_attributes(obs: DataFrame) -> DataFrame:
 
 def upsert_cities(current: DataFrame, obs: DataFrame) -> DataFrame:
     """Last write wins: each observed city takes every attribute of its latest
-    observation, NULLs included; other stored cities are unchanged."""
-    latest = latest_city_attributes(obs)
-    kept = current.join(latest.select("city_id"), "city_id", "left_anti")
-    return kept.select(*CITY_COLUMNS).unionByName(latest.select(*CITY_COLUMNS))
+    observation, NULLs included; other stored cities are unchanged.  ``obs`` is read once."""
+    latest = latest_city_attributes(obs).select("city_id", F.struct(*_CITY_ATTRS).alias("_latest"))
+    merged = current.join(latest, "city_id", "full_outer")
+    observed = F.col("_latest").isNotNull()
+    return merged.select("city_id", *[
+        F.when(observed, F.col(f"_latest.{a}")).otherwise(F.col(a)).alias(a) for a in _CITY_ATTRS
+    ]).select(*CITY_COLUMNS)
 
 
 def insert_ignore_cities(current: DataFrame, obs: DataFrame) -> DataFrame:

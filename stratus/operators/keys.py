@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
@@ -26,6 +27,21 @@ def max_key(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+def _in_buckets(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
+    """``df`` with the ``_bucket`` of each row: contiguous ranges with about equally many rows.
+
+    Borders are approximate quantiles, so a few outlying keys do not crowd the others into
+    one range.  Any borders number correctly, since each bucket's offset is the count of the
+    buckets before it; that keys become doubles here only rounds the borders.
+    """
+    if buckets == 1:
+        return df.withColumn("_bucket", F.lit(0.0))
+    key = df.select(F.col(order_col).cast("double").alias("_key"))
+    borders = key.approxQuantile("_key", [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="_key", outputCol="_bucket")
+    return cut.transform(df.withColumn("_key", F.col(order_col).cast("double"))).drop("_key")
+
+
 def assign_dense_ids(
     df: DataFrame,
     order_col: str,
@@ -35,22 +51,13 @@ def assign_dense_ids(
     """Add ``id_col`` = ``start`` + the 1-based rank of ``order_col``.
 
     ``order_col`` must be non-null and unique in ``df``.  The result does not depend
-    on how ``df`` is partitioned.  ``df`` is read twice (counts, then numbering), so
+    on how ``df`` is partitioned.  ``df`` is read several times (count, borders, numbering), so
     pass a materialised frame when it is expensive to compute.
     """
-    stats = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
+    n = df.count()
     if not n:
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    # Any bucket function that never decreases along ``order_col`` numbers correctly,
-    # since each bucket's offset is the count of the buckets before it.  Double
-    # arithmetic keeps that property and cannot overflow, however wide the key span.
-    offset = F.col(order_col).cast("double") - F.lit(float(lo))
-    bucket: Column = F.floor(offset / F.lit(float(width))).cast("bigint")
-
-    keyed = df.withColumn("_bucket", bucket)
+    keyed = _in_buckets(df, order_col, max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET))))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -23,6 +23,7 @@ from stratus.operators import quality as Q
 from stratus.operators import responses as R
 from stratus.operators import timelines as TL
 from stratus.operators.keys import assign_dense_ids, max_key
+from stratus.plans import forecast as FC
 from stratus.plans import percentiles as P
 from stratus.plans.ingest import IGNORE, UPSERT, backfill_by_day as _backfill, import_records, ingest_batch
 from stratus.plans.rollups import DailyRollups
@@ -417,6 +418,25 @@ def temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.yearly_percentiles(_written(summaries, f"{new_run_dir(spark, 'percentiles')}/monthly.parquet"))
 
 
+def forecast_city_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for the polls after all stored records, beside what was then measured.
+
+    The model, the forecasts and their mean error beside a plain guess's (``errors``) are
+    written to the run's folder."""
+    records, cities, later = _t(spark, tables_dir, "weather_records", "cities", "later_responses")
+    run = new_run_dir(spark, "forecast")
+    FC.train(records, cities, f"{run}/trained")
+    newest = records.agg(F.max("recorded_at").alias("newest"))
+    polls = R.parse_observations(later).join(F.broadcast(newest), F.col("recorded_at") > F.col("newest")).select(
+        "seq", "city_id", F.col("recorded_at").alias("observed_at"), "latitude", "longitude", F.col("temperature").alias("actual_temperature")
+    )
+    forecasts = _written(FC.forecast(polls, f"{run}/trained").select(
+        "seq", "city_id", "observed_at", "forecast_temperature", "actual_temperature"
+    ), f"{run}/forecasts")
+    FC.errors(forecasts, records).write.parquet(f"{run}/errors")
+    return forecasts
+
+
 def nearby_city_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.nearby_city_check(*_t(spark, tables_dir, "weather_records", "cities"))
 

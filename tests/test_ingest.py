@@ -108,6 +108,12 @@ def test_dense_ids_match_row_number_across_many_buckets(spark, monkeypatch):
     assert_same_rows(got.collect(), brute.collect())
 
 
+def test_an_outlying_key_does_not_crowd_the_others_into_one_range(spark):
+    df = spark.range(0, 999).union(spark.sql("select 1L << 60")).select(F.col("id").alias("seq"))
+    sizes = [r["count"] for r in K._in_buckets(df, "seq", 10).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+
+
 def _store(spark, base):
     return WeatherStore(spark, tempfile.mkdtemp(prefix="store-"), base=base)
 
