@@ -41,6 +41,8 @@ DEPTH = 4
 LARGE_NODE = 8
 #: Comparisons within a node beyond which its documents are compared by their rarest shingles.
 NODE_WORK = 1000
+#: Counters that tell rare shingles from frequent ones; their number does not grow with the table.
+COUNTERS = 1 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -143,23 +145,58 @@ def with_components(placed: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(largest.where("n > 1").drop("n"), ["tree", "node"])
 
 
+def counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (mixed(shingles.view(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall on each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            np.add.at(held, counter(batch.column(0).flatten().to_numpy()), 1)
+        used = np.flatnonzero(held)
+        yield pa.record_batch({"counter": used, "n": held[used]})
+
+    counted = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(COUNTERS, np.int64)
+    held[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    return held
+
+
+def rarest(shingles: Column, held: np.ndarray, threshold: float) -> Column:
+    """The shingles of which two similar sets share at least one, rarest first."""
+
+    @F.arrow_udf("array<bigint>")
+    def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            chosen = []
+            for value in batch:
+                own = value.values.to_numpy()
+                first = np.lexsort((own, held[counter(own)]))[: len(own) - math.ceil(len(own) * threshold - 1e-6) + 1]
+                chosen.append(own[first])
+            yield pa.array(chosen, pa.list_(pa.int64()))
+
+    return choose(shingles)
+
+
 def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """Nodes of documents that share one of their rarest shingles.
 
-    Two sets that are similar enough share a shingle among the rarest ``1 - threshold`` of
-    both, and the smaller set has it earlier still.  So near copies that each have their own
-    changes meet only where they can be similar enough.  ``at`` is the shingle's place in the set.
+    Two sets that are similar enough share a shingle among the first ``1 - threshold`` of
+    both, in any order that is the same for all sets, and the smaller set has it earlier still.
+    With rare ones first, near copies that each have their own changes meet only where they can
+    be similar enough.  Counters shared by several shingles blur the order, but lose no link.
+    ``at`` is the shingle's place in the set, from 0.
     """
-    single = sets.select("doc_id", F.size("shingles").alias("length"), F.explode("shingles").alias("node"))
-    held = single.groupBy("node").agg(F.count("*").alias("n"))
-    ordered = single.join(held, "node").groupBy("doc_id", "length").agg(F.array_sort(F.collect_list(F.struct("n", "node"))).alias("rare"))
-    beyond = lambda share: F.col("length") - F.ceil(F.col("length") * share - 1e-6) + 1
-    chosen = ordered.select("doc_id", "length", F.posexplode(F.slice("rare", F.lit(1), beyond(threshold).cast("int"))).alias("at", "token"))
-    chosen = chosen.where("token.n > 1").select(
-        F.lit(0).alias("tree"), F.col("token.node").alias("node"), "doc_id", "length", "at"
-    )
-    early = chosen.where(F.col("at") < beyond(2 * threshold / (1 + threshold))).select("node").distinct()
-    return chosen.join(early, "node", "left_semi")
+    chosen = sets.select("doc_id", F.size("shingles").alias("length"), F.posexplode(
+        rarest(F.col("shingles"), frequencies(sets), threshold)).alias("at", "node"))
+    chosen = chosen.select(F.lit(0).alias("tree"), "node", "doc_id", "length", "at")
+    early = F.col("at") < F.col("length") - F.ceil(F.col("length") * (2 * threshold / (1 + threshold)) - 1e-6) + 1
+    met = chosen.groupBy("node").agg(F.count("*").alias("n"), F.count_if(early).alias("early")).where("n > 1 and early > 0")
+    return chosen.join(met.select("node"), "node", "left_semi")
 
 
 def near_duplicates(
