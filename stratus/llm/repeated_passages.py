@@ -8,9 +8,10 @@ Every suffix is known by its first ``LENGTH`` bytes.  Neighbouring suffixes that
 same leading token (the byte gram with the lowest hash among them) travel together as one
 run of bytes.  Splitters sampled from the tokens divide the runs into ranges; equal strings
 have equal tokens, so they always meet in one range and no comparison has to cross a
-boundary.  Each range sorts its suffixes, and those equal to one of an earlier document are
-marked.  Within a task, a run that several documents share is sent only once, for the
-earliest of them, so a passage found everywhere does not pile up in its range.
+boundary.  Each range sorts its suffixes by multikey quicksort, eight bytes at a time, and
+those equal to one of an earlier document are marked.  Within a task, a run that several
+documents share is sent only once, for the earliest of them, so a passage found everywhere
+does not pile up in its range.
 
 Defined results: a null text counts as empty; documents below ``LENGTH`` bytes stay whole; a
 row repeated with the same key is no earlier document; rows without a key are left out; an
@@ -138,6 +139,13 @@ def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return data[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
+def same_bytes(data: np.ndarray, one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the stretches from ``one`` and from ``other`` are equal."""
+    if not len(sizes):
+        return np.zeros(0, bool)
+    return np.logical_and.reduceat(gathered(data, one, sizes) == gathered(data, other, sizes), np.cumsum(sizes) - sizes)
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Differences of neighbouring numbers in byte planes, which compress well."""
     planes = np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
@@ -176,8 +184,9 @@ def _send(splitters: np.ndarray, sample: bytes) -> Callable[[Iterator[pa.RecordB
                 order = np.lexsort((key, same))
                 group = np.cumsum(np.append(True, same[order][1:] != same[order][:-1])) - 1
                 earliest = np.empty(len(key), np.int64)
-                earliest[order] = key[order][np.flatnonzero(np.append(True, np.diff(group)))][group]
-                late = key > earliest
+                earliest[order] = order[np.flatnonzero(np.append(True, np.diff(group)))][group]
+                late = (key > key[earliest]) & (count == count[earliest])
+                late[late] = same_bytes(data, start[late], start[earliest[late]], count[late] + LENGTH - 1)
                 found = spans(key[late], at[late], (at + count + LENGTH - 1)[late])
                 kept = np.flatnonzero(~late)
                 place = np.searchsorted(splitters, token[kept], "right")
@@ -206,16 +215,39 @@ def leading_tokens(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def repeated_strings(data: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the suffixes that share their first ``LENGTH`` bytes with others, and their groups.
+
+    Multikey quicksort over arrays: suffixes are sorted by eight bytes, and only those still
+    tied by the next eight.
+    """
+    word = data.astype(np.uint64)
+    for width in (1, 2, 4):
+        word = word[:-width] << np.uint64(8 * width) | word[width:]
+    tied, group = np.arange(len(suffix)), np.zeros(len(suffix), np.int64)
+    for depth in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        key = word[suffix[tied] + depth]
+        order = np.lexsort((key, group)) if depth else np.argsort(key)
+        tied, group, key = tied[order], group[order], key[order]
+        fresh = np.ones(len(tied) + 1, bool)
+        fresh[1:-1] = (group[1:] != group[:-1]) | (key[1:] != key[:-1])
+        several = ~(fresh[:-1] & fresh[1:])
+        tied, group = tied[several], np.cumsum(fresh[:-1])[several]
+    return tied, group
+
+
 def late_spans(data: np.ndarray, begin: np.ndarray, size: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple:
     """The spans of some runs whose strings an earlier document among them holds."""
     data, begin, count = gathered(data, begin, size), np.cumsum(size) - size, size - LENGTH + 1
-    strings = gathered(gram_hashes(data, LENGTH), begin, count)
-    order = np.argsort(strings)
-    fresh = np.append(True, np.diff(strings[order]) != 0)
     run = np.repeat(np.arange(len(size)), count)
-    keys = key[run[order]]
-    late = order[keys > np.minimum.reduceat(keys, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]]
-    place = at[run[late]] + late - (np.cumsum(count) - count)[run[late]]
+    way = np.arange(len(run)) - (np.cumsum(count) - count)[run]
+    tied, group = repeated_strings(data, begin[run] + way)
+    if not len(tied):
+        return key[:0], at[:0], at[:0]
+    fresh = np.append(True, group[1:] != group[:-1])
+    keys = key[run[tied]]
+    late = tied[keys > np.minimum.reduceat(keys, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]]
+    place = at[run[late]] + way[late]
     return spans(key[run[late]], place, place + LENGTH)
 
 

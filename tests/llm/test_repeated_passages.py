@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from stratus.llm import repeated_passages
 
 from .helpers import ODD_TEXTS, text_table
@@ -49,3 +51,12 @@ def test_texts_longer_than_a_piece(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeated_passages.without_repeats(text_table(spark, [])).count() == 0
+
+
+def test_suffixes_are_equal_only_if_all_their_bytes_are():
+    # Strings that differ in a single byte, at each place, and copies of some of them.
+    base = bytes(range(50))
+    strings = [base[:i] + b"\xff" + base[i + 1 :] for i in range(50)] + [base, base, base[:49] + b"\xff"]
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    tied, group = repeated_passages.repeated_strings(data, np.arange(len(strings)) * 50)
+    assert sorted(map(sorted, (tied[group == g].tolist() for g in set(group)))) == [[49, 52], [50, 51]]
