@@ -182,7 +182,7 @@ def rarest(shingles: Column, held: np.ndarray, threshold: float) -> Column:
     return choose(shingles)
 
 
-def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+def rare_shingles(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Nodes of documents that share one of their rarest shingles.
 
     Two sets that are similar enough share a shingle among the first ``1 - threshold`` of
@@ -193,7 +193,7 @@ def rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     """
     chosen = sets.select("doc_id", F.size("shingles").alias("length"), F.posexplode(
         rarest(F.col("shingles"), frequencies(sets), threshold)).alias("at", "node"))
-    chosen = chosen.select(F.lit(0).alias("tree"), "node", "doc_id", "length", "at")
+    chosen = scratch.table(chosen.select(F.lit(0).alias("tree"), "node", "doc_id", "length", "at"), "rarest")
     early = F.col("at") < F.col("length") - F.ceil(F.col("length") * (2 * threshold / (1 + threshold)) - 1e-6) + 1
     met = chosen.groupBy("node").agg(F.count("*").alias("n"), F.count_if(early).alias("early")).where("n > 1 and early > 0")
     return chosen.join(met.select("node"), "node", "left_semi")
@@ -272,7 +272,7 @@ def near_duplicates(
     # 3. Documents of the other nodes by their rarest shingles.
     held = scratch.table(grouped.join(crowded, ["tree", "node"], "left_semi").select("doc_id").distinct(), "crowded")
     if not held.isEmpty():
-        tokens = rare_shingles(sets.join(held, "doc_id", "left_semi"), threshold)
+        tokens = rare_shingles(sets.join(held, "doc_id", "left_semi"), threshold, scratch)
         links = links.union(compared(scratch.table(with_components(tokens, components(links)), "by-shingle"), "by-shingles"))
 
     groups = components(links).withColumnRenamed("node", "first")
