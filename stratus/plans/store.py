@@ -150,13 +150,16 @@ class WeatherStore:
         return self.spark.read.parquet(*[table_path(r.attempt, name) for r in rows])
 
     def processed_seqs(self, lo: int, hi: int) -> DataFrame | None:
-        """Request sequence numbers in [lo, hi] that committed batches already reported."""
+        """Request sequence numbers in [lo, hi] that committed batches already reported.
+
+        They can be as many as all requests so far, so joins shuffle them, never broadcast them.
+        """
         rows = [r for r in self.commits() if r.max_seq is not None and r.min_seq is not None
                 and r.max_seq >= lo and r.min_seq <= hi]
         if not rows:
             return None
         reports = self.spark.read.parquet(*[table_path(r.attempt, "report") for r in rows])
-        return reports.select("seq").where(F.col("seq").between(lo, hi))
+        return reports.select("seq").where(F.col("seq").between(lo, hi)).hint("merge")
 
     def max_keys(self) -> dict[str, int]:
         """Largest stored record, wind and condition ids (0 for an empty table)."""

@@ -157,6 +157,16 @@ def test_a_finished_day_takes_what_a_later_backlog_adds(spark):
     assert backfill_by_day(store, landed) == [] and len(store.commits()) == 2
 
 
+def test_handled_requests_are_not_broadcast(spark, capsys):
+    # A response made up for the test.
+    landed = _responses(spark, [(200, _body())])
+    store = WeatherStore(spark, tempfile.mkdtemp(prefix="store-"))
+    ingest_batch(store, landed, "b1")
+    landed.join(store.processed_seqs(1, 1), "seq", "left_anti").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_an_import_is_appended_once(spark):
     folder = data_dir("odd")
     store = _store(spark, folder)
