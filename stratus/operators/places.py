@@ -13,6 +13,12 @@ NEARBY_KM = 100.0
 NEIGHBOURS = 5
 #: Edits that a typed name may be away from a stored one.
 MOST_EDITS = 2
+#: Names up to this length are found by their spellings, longer ones by their pieces.
+SPELLED = 24
+#: Stands for any letter; compared names are lower-cased, so none holds it.
+BLANK = "X"
+#: Names are few bytes and their spellings many, so names are dealt out to this many tasks first.
+SPELLING_TASKS = 96
 
 
 def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int = NEIGHBOURS) -> DataFrame:
@@ -73,11 +79,53 @@ def _piece(length: Column, number: int) -> tuple[Column, Column]:
     return start, F.floor(length * (number + 1) / (MOST_EDITS + 1)).cast("int") - start
 
 
+def _spellings(names: DataFrame, name: str) -> DataFrame:
+    """Each name with up to ``MOST_EDITS`` letters left out or blanked, in every way.
+
+    Columns: ``name``, text, dropped and blanked (how many letters).
+    """
+    rows = names.repartition(SPELLING_TASKS, name).select(name, F.struct(
+        F.col(name).alias("text"), F.lit(0).alias("dropped"), F.lit(0).alias("blanked"), F.lit(1).alias("next")
+    ).alias("s"))
+    text, size = F.col("s.text"), F.char_length("s.text")
+
+    def changed(put: str, dropped: int):
+        return lambda i: F.struct(
+            F.concat(F.substring(text, F.lit(1), i - 1), F.lit(put), F.substring(text, i + 1, size)).alias("text"),
+            (F.col("s.dropped") + dropped).alias("dropped"), (F.col("s.blanked") + 1 - dropped).alias("blanked"),
+            (i + 1 - dropped).alias("next"),
+        )
+
+    left = F.when(F.col("s.next") <= size, F.sequence(F.col("s.next"), size)).otherwise(F.array().cast("array<int>"))
+    done = F.array(F.struct("s.text", "s.dropped", "s.blanked", (size + 1).alias("next")))
+    for _ in range(MOST_EDITS):
+        rows = rows.select(name, F.explode(F.concat(
+            done, F.transform(left, changed("", 1)), F.transform(left, changed(BLANK, 0))
+        )).alias("s"))
+    return rows.select(name, "s.text", "s.dropped", "s.blanked")
+
+
+def _closest_by_spelling(names: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each typed name, the fewest edits to a stored one and the first name that far away.
+
+    An edit leaves a letter out of either name or blanks one in both, so names that many edits
+    apart share a spelling.  Of the stored names with one spelling only the first can be the
+    answer, so no typed name meets all names like it.  Columns: typed, edits, name.
+    """
+    first = _spellings(stored, "stored").groupBy("text", F.col("dropped").alias("missing")).agg(F.min("stored").alias("name"))
+    edits = F.col("dropped") + F.col("missing") + F.col("blanked")
+    # Spellings are many more than their names: neither side is to be broadcast.
+    return _spellings(names, "typed").join(first.hint("merge"), "text").select("typed", edits.alias("edits"), "name").where(
+        F.col("edits") <= MOST_EDITS
+    )
+
+
 def suggest_city_names(lookups: DataFrame, cities: DataFrame) -> DataFrame:
     """For each typed name that did not resolve, the stored name with the fewest edits.
 
-    A stored name is cut into one piece more than edits are allowed, so one piece of it
-    stands unchanged in any name that is close enough, at most that many places off.  Only
+    Names are found by their spellings with letters left out or blanked.  Those are too many
+    for a long name: it is cut into one piece more than edits are allowed, so one piece of it
+    stands unchanged in any name that is close enough, at most that many places off, and only
     names that share such a piece are compared.
     Columns: position, query_name, suggested_name, edits, city_count, city_id (the lowest).
     """
@@ -88,14 +136,15 @@ def suggest_city_names(lookups: DataFrame, cities: DataFrame) -> DataFrame:
     )
     numbers = range(MOST_EDITS + 1)
     own = F.char_length("stored")
-    pieces = stored.select("stored", F.explode(F.array(*[
+    pieces = stored.where(own > SPELLED).select("stored", F.explode(F.array(*[
         F.struct(own.alias("length"), F.lit(i).alias("number"), F.substring(F.col("stored"), _piece(own, i)[0] + 1, _piece(own, i)[1]).alias("text"))
         for i in numbers
     ])).alias("piece"))
     names = typed.select("typed").where("typed <> ''").distinct()
     shifts = F.array(*[F.lit(s) for s in range(-MOST_EDITS, MOST_EDITS + 1)])
+    size = F.char_length("typed")
     probes = (
-        names.select("typed", F.explode(shifts).alias("longer")).withColumn("length", F.char_length("typed") + F.col("longer"))
+        names.where(size > SPELLED - MOST_EDITS).select("typed", F.explode(shifts).alias("longer")).withColumn("length", F.char_length("typed") + F.col("longer"))
         .where("length > 0").select("typed", "length", F.explode(shifts).alias("shift"))
     )
     starts = [_piece(F.col("length"), i) for i in numbers]
@@ -104,8 +153,9 @@ def suggest_city_names(lookups: DataFrame, cities: DataFrame) -> DataFrame:
         for i, (start, size) in enumerate(starts)
     ])).alias("piece"))
     edits = F.levenshtein("typed", "stored", MOST_EDITS)
-    close = probes.join(pieces, "piece").select("typed", "stored").distinct().withColumn("edits", edits).where("edits >= 0")
-    best = close.groupBy("typed").agg(F.min(F.struct("edits", F.col("stored").alias("name"))).alias("best"))
+    long = probes.join(pieces, "piece").select("typed", "stored").distinct().select("typed", edits.alias("edits"), F.col("stored").alias("name"))
+    short = _closest_by_spelling(names.where(size <= SPELLED + MOST_EDITS), stored.select("stored").where(own <= SPELLED))
+    best = short.union(long.where("edits >= 0")).groupBy("typed").agg(F.min(F.struct("edits", "name")).alias("best"))
     return (
         typed.join(best, "typed").join(stored, F.col("best.name") == F.col("stored"))
         .select("position", "query_name", F.col("stored").alias("suggested_name"), "best.edits", "city_count", "city_id")

@@ -67,6 +67,16 @@ def test_short_and_edited_names(spark):
     assert got == sorted(expected_names(typed, stored))
 
 
+def test_like_names_are_not_all_compared(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = spark.createDataFrame([(f"port{a}{b}",) for a in letters for b in letters], "typed string")
+    # All 676 names are within two edits of each other: 456,976 pairs.
+    found = places._closest_by_spelling(names, names.withColumnRenamed("typed", "stored"))
+    assert found.count() < 100 * 676
+    best = found.groupBy("typed").agg(F.min(F.struct("edits", "name")).alias("best"))
+    assert best.where("best.edits = 0 and best.name = typed").count() == 676
+
+
 def test_neighbours_across_poles_and_the_date_line(spark):
     rng = random.Random(4)
     spots = [(rng.uniform(-2, 2), rng.choice([179, -179]) + rng.uniform(-1, 1)) for _ in range(80)]
