@@ -11,6 +11,8 @@ EARTH_KM = 6371.0
 #: Cities further apart than this are no neighbours.
 NEARBY_KM = 100.0
 NEIGHBOURS = 5
+#: Widths of the cubes that cities are sorted into, each half the one before; the last is about 25 m.
+CUBE_LEVELS = 13
 #: Edits that a typed name may be away from a stored one.
 MOST_EDITS = 2
 #: Names up to this length are found by their spellings, longer ones by their pieces.
@@ -24,30 +26,56 @@ SPELLING_TASKS = 96
 def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int = NEIGHBOURS) -> DataFrame:
     """The nearest other cities of each city, those with the lower id first at equal distance.
 
-    Cities are points in space, sorted into cubes as wide as the distance, so only
-    neighbouring cubes are compared and neither the poles nor the 180th meridian are a border.
+    Cities are points in space, sorted into cubes, so neither the poles nor the 180th meridian
+    are a border.  The cubes come in several widths: where cities lie close together, a smaller
+    cube already holds enough of them, and none further away than its corners is looked at.  So
+    the cities compared with one city stay few, however many lie within the distance.
     Cities without valid coordinates have no neighbours.  Columns: city_id, neighbour_id.
     """
     lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    points = cities.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").select(
-        "city_id", *[(EARTH_KM * value).alias(axis) for axis, value in axes.items()]
+    spot, cube = ["latitude", "longitude"], ["level", "cx", "cy", "cz"]
+    valid = cities.where(
+        "city_id is not null and latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+    ).select("city_id", *spot)
+    # Of the cities at one spot, the first ones are the nearest for all that look there.
+    at_spot = Window.partitionBy(*spot).orderBy("city_id")
+    points = valid.withColumn("nth", F.row_number().over(at_spot)).where(F.col("nth") <= most + 1).select(
+        "*", *[(EARTH_KM * value).alias(axis) for axis, value in axes.items()]
     )
-    cells = [F.floor(F.col(axis) / within_km) for axis in axes]
-    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    placed = points.withColumns(dict(zip(("cx", "cy", "cz"), cells)))
-    reach = points.select(F.struct("*").alias("city"), *[c.alias(n) for n, c in zip(("cx", "cy", "cz"), cells)])
-    for axis in ("cx", "cy", "cz"):
-        reach = reach.withColumn("_step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    straight = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"city.{axis}"), F.lit(2)) for axis in axes))
+    width = F.lit(within_km) / F.pow(F.lit(2.0), F.col("level"))
+    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(CUBE_LEVELS - 1)))).withColumns(
+        {f"c{axis}": F.floor(F.col(axis) / width) for axis in axes}
+    )
+    # A cube with enough cities bounds the search by its furthest corner, and a little more as
+    # the way over the ground is longer than the straight line.
+    crowded = placed.groupBy(*cube).agg(F.count("*").alias("held")).where(F.col("held") > most)
+    corner = F.sqrt(sum(
+        F.pow(F.greatest(F.col(a) - F.col(f"c{a}") * width, (F.col(f"c{a}") + 1) * width - F.col(a)), F.lit(2)) for a in axes
+    ))
+    reach = (
+        placed.where("nth = 1").join(crowded, cube, "left").groupBy(*spot, *axes)
+        .agg(F.least(F.lit(within_km), F.min(F.when(F.col("held").isNotNull(), corner * 1.0001))).alias("reach"))
+        .withColumn("level", F.least(F.floor(F.log2(F.lit(within_km) / F.col("reach"))), F.lit(CUBE_LEVELS - 1)).cast("int"))
+    )
+    seekers = reach.select(F.struct(*spot, *axes, "reach").alias("spot"), "level")
+    for axis in axes:
+        first, last = (F.floor((F.col(f"spot.{axis}") + side * F.col("spot.reach")) / width) for side in (-1, 1))
+        seekers = seekers.withColumn(f"c{axis}", F.explode(F.sequence(first, last)))
+    straight = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"spot.{axis}"), F.lit(2)) for axis in axes))
     # The way over the ground, from the straight line through it; rounded to a tenth of a
     # millimetre, so that equal distances are equal on both sides of the 180th meridian.
     ground = F.round(2 * EARTH_KM * F.asin(F.least(straight / (2 * EARTH_KM), F.lit(1.0))), 7)
+    # Both sides hold many more rows than their files suggest: neither is to be broadcast.
+    from_spot = Window.partitionBy(*spot).orderBy("distance", "neighbour_id")
+    near = (
+        seekers.join(placed.hint("merge"), cube).withColumn("distance", ground).where(F.col("distance") <= F.col("spot.reach"))
+        .select(*[F.col(f"spot.{c}").alias(c) for c in spot], F.col("city_id").alias("neighbour_id"), "distance")
+        .withColumn("rank", F.row_number().over(from_spot)).where(F.col("rank") <= most + 1).drop("rank")
+    )
     nearest = Window.partitionBy("city_id").orderBy("distance", "neighbour_id")
     return (
-        reach.join(placed, ["cx", "cy", "cz"]).where(F.col("city.city_id") != F.col("city_id"))
-        .select(F.col("city.city_id").alias("city_id"), F.col("city_id").alias("neighbour_id"), ground.alias("distance"))
-        .where(F.col("distance") <= within_km)
+        valid.join(near.hint("merge"), spot).where(F.col("city_id") != F.col("neighbour_id"))
         .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= most).select("city_id", "neighbour_id")
     )
 

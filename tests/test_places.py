@@ -6,6 +6,7 @@ import json
 import math
 import random
 import tempfile
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -77,12 +78,7 @@ def test_like_names_are_not_all_compared(spark):
     assert best.where("best.edits = 0 and best.name = typed").count() == 676
 
 
-def test_neighbours_across_poles_and_the_date_line(spark):
-    rng = random.Random(4)
-    spots = [(rng.uniform(-2, 2), rng.choice([179, -179]) + rng.uniform(-1, 1)) for _ in range(80)]
-    spots += [(rng.choice([1, -1]) * rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(80)]
-    spots += [(0.0, 180.0), (0.0, -180.0), (95.0, 0.0), (5.0, 5.0), (5.0, 5.0), (5.0, 5.0)]
-    rows = [(i, "", "", Decimal(f"{a:.5f}"), Decimal(f"{(o + 180) % 360 - 180 if abs(o) > 180 else o:.5f}")) for i, (a, o) in enumerate(spots)]
+def expected_neighbours(rows):
     want = set()
     for i, _, _, lat, lon in rows:
         near = []
@@ -93,9 +89,38 @@ def test_neighbours_across_poles_and_the_date_line(spark):
             h = math.sin((a - b) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(c / 2) ** 2
             near.append((round(2 * 6371 * math.asin(math.sqrt(min(h, 1))), 6), j))
         want |= {(i, j) for d, j in sorted(near)[:5] if d <= 100}
+    return want
+
+
+def test_neighbours_across_poles_and_the_date_line(spark):
+    rng = random.Random(4)
+    spots = [(rng.uniform(-2, 2), rng.choice([179, -179]) + rng.uniform(-1, 1)) for _ in range(80)]
+    spots += [(rng.choice([1, -1]) * rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(80)]
+    spots += [(0.0, 180.0), (0.0, -180.0), (95.0, 0.0), (5.0, 5.0), (5.0, 5.0), (5.0, 5.0)]
+    rows = [(i, "", "", Decimal(f"{a:.5f}"), Decimal(f"{(o + 180) % 360 - 180 if abs(o) > 180 else o:.5f}")) for i, (a, o) in enumerate(spots)]
+    want = expected_neighbours(rows)
     assert {tuple(r) for r in places.nearest_cities(spark.createDataFrame(rows, CITIES)).collect()} == want
 
 
+def test_neighbours_where_cities_lie_closer_and_closer(spark):
+    rng = random.Random(5)
+    spread = [4.0, 0.5, 0.05, 0.002]
+    spots = [(50 + rng.gauss(0, d), 8 + rng.gauss(0, d)) for d in spread for _ in range(100)]
+    rows = [(i, "", "", Decimal(f"{a:.5f}"), Decimal(f"{o:.5f}")) for i, (a, o) in enumerate(spots)]
+    assert {tuple(r) for r in places.nearest_cities(spark.createDataFrame(rows, CITIES)).collect()} == expected_neighbours(rows)
+
+
+def test_neighbours_of_a_crowd_are_found_without_all_its_pairs(spark):
+    # 40,000 cities at one spot make 1.6 billion pairs, which take minutes.
+    crowd = spark.range(40_000).selectExpr(
+        "id as city_id", "'' as city_name", "'' as country", "cast(1 as decimal(8,5)) as latitude", "cast(2 as decimal(8,5)) as longitude"
+    )
+    start = time.monotonic()
+    found = places.nearest_cities(crowd).groupBy("city_id").agg(F.sort_array(F.collect_list("neighbour_id")).alias("near"))
+    assert found.where("near <> filter(array(0, 1, 2, 3, 4, 5), (n, i) -> n <> city_id and (i < 5 or city_id < 5))").count() == 0
+    assert found.count() == 40_000 and time.monotonic() - start < 60
+
+
 def test_percentiles_are_close_and_summaries_small(spark):
     folder = data_dir("sf0.01")
     records, cities = (read_table(spark, folder, t) for t in ("weather_records", "cities"))
