CSV transfer: compare each table in one pass and count rows as they are written

Symptom: hosted_to_local_transfer read every stored table and every exported file again for each check, eight passes over the rows in all.
Evidence: On 0.07 GB it read 38,387,354 rows and shuffled 664 MB; both directions of the comparison shuffled source and copy anew, and the files and the copy were read again only to be counted.
Fix: Source and copy are shuffled once and each row's surplus on either side is summed, which is the same exact comparison; rows are counted while the files and the copy are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 846 s, shuffle 6.83 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 5.33 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4794 -> 3899 s, shuffle 41.04 -> 20.52 GB, spill 7.20 -> 3.17 GB, read 60.97 -> 32.52 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1160 -> 862 s, shuffle 6.80 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 5.33 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ schema and skip the header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,10 +60,13 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType,
     )
 
 
-def data_lines(spark: SparkSession, path: str, columns: list[str]) -> int:
-    """Number of data lines in a CSV folder (every line but the header lines)."""
-    header = ",".join(columns)
-    return spark.read.text(path).where(F.col("value") != header).count()
+def data_lines(rows: DataFrame, lines: Observation) -> DataFrame:
+    """``rows`` as they are, counted on their way into or out of a CSV folder, one data line each.
+
+    ``lines`` holds the count (``data_lines``) once they have been written, so nothing is
+    read again for it.
+    """
+    return rows.observe(lines, F.count("*").alias("data_lines"))
 
 
 # ISO-8601 date and time with an optional fraction and an optional offset (Z or +hh:mm).
@@ -104,6 +107,15 @@ def load_hosted_records_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("recorded_at", iso_to_utc("recorded_at"))
 
 
+def differing_rows(source: DataFrame, imported: DataFrame) -> int:
+    """How many different rows do not occur equally often on both sides, NULLs being equal.
+
+    Each side is read and shuffled once.
+    """
+    sides = source.withColumn("_surplus", F.lit(1)).union(imported.withColumn("_surplus", F.lit(-1)))
+    return sides.groupBy(*source.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0").count()
+
+
 def transfer_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -115,25 +127,21 @@ def transfer_tables(
     into ``import_root/<name>.parquet``, and report the counts.
 
     With ``verify`` each imported table is compared row for row with its source
-    (a multiset difference both ways) and a mismatch raises.
+    (as multisets) and a mismatch raises.
     Columns: table_name, rows_exported, rows_imported.
     """
     report = []
     for name, df in tables.items():
         schema = STORED_TABLES[name]
-        csv_path = f"{export_root}/{name}"
-        export_csv(df.select(*schema.names), csv_path)
-        imported_path = f"{import_root}/{name}.parquet"
-        import_csv(spark, csv_path, schema, multiline=has_text(schema)).write.parquet(imported_path)
-        imported = spark.read.schema(schema).parquet(imported_path)
-        if verify:
-            source = df.select(*schema.names)
-            extra = imported.exceptAll(source).limit(1).count()
-            missing = source.exceptAll(imported).limit(1).count()
-            if extra or missing:
-                raise ValueError(f"{name}: imported rows differ from the source")
-        exported = import_csv(spark, csv_path, schema, True).count() if has_text(schema) else data_lines(spark, csv_path, schema.names)
-        report.append((name, exported, imported.count()))
+        source = df.select(*schema.names)
+        csv_path, imported_path = f"{export_root}/{name}", f"{import_root}/{name}.parquet"
+        exported, loaded = Observation(), Observation()
+        export_csv(data_lines(source, exported), csv_path)
+        lines = import_csv(spark, csv_path, schema, multiline=has_text(schema))
+        data_lines(lines, loaded).write.parquet(imported_path)
+        if verify and differing_rows(source, spark.read.schema(schema).parquet(imported_path)):
+            raise ValueError(f"{name}: imported rows differ from the source")
+        report.append((name, exported.get["data_lines"], loaded.get["data_lines"]))
     return spark.createDataFrame(
         report, "table_name string, rows_exported bigint, rows_imported bigint"
     )
