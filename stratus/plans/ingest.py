Record import: take the commit's figures while the records are written

Symptom: import_records_csv read all imported records once more after writing them, only to count them and find their largest id.
Evidence: On 0.05 GB it read 9,600,001 rows for 2,400,000 records: to export, to load, to count and to return them.
Fix: The count and the largest id are observed while the records are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 581 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.51 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3346 -> 2381 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 21.24 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 690 -> 554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratus.functions.payload import iso_text, plain_text
@@ -147,13 +147,15 @@ def import_records(store: WeatherStore, records: DataFrame, batch_id: str) -> Ba
     if store.committed(batch_id) is not None:
         return BatchResult(batch_id, True, store)
     attempt, keys = store.new_attempt(batch_id), store.max_keys()
-    written = materialize(records.select(*RECORD_COLUMNS), table_path(attempt, "weather_records"))
+    # Counted as they are written, so the new records are not read again for the commit.
+    new = Observation()
+    records = records.select(*RECORD_COLUMNS).observe(new, F.count("*").alias("count"), F.max("record_id").alias("last"))
+    materialize(records, table_path(attempt, "weather_records"))
     store.table("wind_data").limit(0).write.parquet(table_path(attempt, "wind_data"))
     for name in DIMENSION_TABLES:
         store.table(name).write.parquet(table_path(attempt, name))
-    count, last = written.agg(F.count("*"), F.max("record_id")).first()
     store.commit(
-        batch_id, attempt, new_records=count, max_record_id=max(keys["record_id"], last or 0),
+        batch_id, attempt, new_records=new.get["count"], max_record_id=max(keys["record_id"], new.get["last"] or 0),
         max_wind_id=keys["wind_id"], max_condition_id=keys["condition_id"],
     )
     return BatchResult(batch_id, False, store)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus.functions.payload import iso_text, plain_text
 from stratus.operators import keys as K
 from stratus.operators import responses as R
+from stratus.plans import ingest
 from stratus.plans.ingest import backfill_by_day, import_records, ingest_batch
 from stratus.plans.store import WeatherStore
 from stratus.schemas import API_RESPONSES, RECORD_COLUMNS, STORED_TABLES
@@ -178,6 +179,22 @@ def test_an_import_is_appended_once(spark):
     assert store.max_keys()["record_id"] == new.agg(F.max("record_id")).first()[0]
 
 
+def test_an_import_commits_its_count_and_last_id(spark):
+    records = spark.createDataFrame([(i, *[None] * 10) for i in (5, 9, 9, None)], STORED_TABLES["weather_records"])
+    store = WeatherStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for batch, rows in (("some", records), ("none", records.limit(0))):
+        import_records(store, rows, batch)
+    assert [(c.new_records, c.max_record_id) for c in store.commits()] == [(4, 9), (0, 9)]
+    assert store.table("weather_records").count() == 4
+
+
+def test_an_import_does_not_read_what_it_wrote(spark, monkeypatch):
+    records = spark.createDataFrame([(1, *[None] * 10)], STORED_TABLES["weather_records"])
+    store = WeatherStore(spark, tempfile.mkdtemp(prefix="store-"))
+    monkeypatch.setattr(ingest, "materialize", lambda rows, path: rows.write.parquet(path))
+    assert import_records(store, records, "new").output("weather_records").count() == 1
+
+
 def test_a_second_landing_of_the_same_requests_is_not_ingested_again(spark):
     folder = data_dir("odd")
     store = _store(spark, folder)
