Times with UTC offsets: match each part of the text once

Symptom: import_records_csv spent most of its time reading the times of the exported records.
Evidence: The load took 32 of 48 task seconds for 2,400,000 records; the generated code ran up to ten regular expression matches on each time, as Spark does not share what stands inside conditions.
Fix: The local time and the offset are matched once each, outside any condition, and an empty match gives NULL by itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 581 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.51 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3346 -> 2381 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 21.24 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 690 -> 554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -69,8 +69,8 @@ def data_lines(rows: DataFrame, lines: Observation) -> DataFrame:
     return rows.observe(lines, F.count("*").alias("data_lines"))
 
 
-# ISO-8601 date and time with an optional fraction and an optional offset (Z or +hh:mm).
-_ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
+# ISO-8601 date and time with an optional fraction, and an optional offset (Z or +hh:mm).
+_ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def iso_to_utc(text: Column | str) -> Column:
@@ -80,17 +80,13 @@ def iso_to_utc(text: Column | str) -> Column:
     zone-free arithmetic, so neither the session time zone nor its daylight-saving
     gaps can shift a value.  No offset means UTC; text that is not ISO-8601 gives NULL.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    part = lambda i: F.regexp_extract(t, _ISO_WITH_OFFSET, i)
-    matched = t.rlike(_ISO_WITH_OFFSET)
-    local = F.concat(part(1), F.lit(" "), part(2)).try_cast("timestamp_ntz")
-    offset = F.regexp_replace(part(3), ":", "")
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.when(
-        F.length(offset) == 5,
-        sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    return F.when(matched, F.timestamp_add("MINUTE", -minutes, local))
+    # Both parts are empty where the text does not match.  They stand outside any condition,
+    # so that Spark matches each once per row, however often it is used.
+    local, offset = (F.regexp_extract(text, _ISO_WITH_OFFSET, i) for i in (1, 2))
+    number = lambda digits: F.coalesce(digits.try_cast("int"), F.lit(0))
+    minutes = number(F.substring(offset, 2, 2)) * 60 + number(F.substring(offset, -2, 2))
+    back = F.when(F.startswith(offset, F.lit("-")), minutes).otherwise(-minutes)
+    return F.timestamp_add("MINUTE", back, local.try_cast("timestamp_ntz"))
 
 
 def load_hosted_records_csv(spark: SparkSession, path: str) -> DataFrame:

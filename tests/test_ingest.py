@@ -101,6 +101,24 @@ def test_iso_offsets_become_utc_wall_times(spark):
     assert got == [gap, gap, gap, gap, None, None]
 
 
+def test_odd_times_with_offsets(spark):
+    half = datetime(2024, 3, 10, 2, 30)
+    want = {
+        "2024-03-10T02:00:00-00:30": half, "2024-03-10T03:00:00+0030": half, "2024-03-10T02:30:00.0Z\r": half,
+        "2024-03-14T06:09:00+99:99": datetime(2024, 3, 10, 1, 30), "": None, "Z": None, "2024-03-10": None,
+        "2024-03-10T02:30": None, " 2024-03-10T02:30:00Z": None, "2024-02-30T02:30:00Z": None, "2024-03-10T02:30:00+2:00": None,
+    }
+    df = spark.createDataFrame([(s,) for s in want], "s string")
+    assert {r.s: r.u for r in df.select("s", iso_to_utc("s").alias("u")).collect()} == want
+
+
+def test_a_time_is_matched_once_for_each_part(spark, capsys):
+    spark.createDataFrame([("2024-03-10T04:33:48+02:00",)], "s string").write.parquet(path := tempfile.mkdtemp(prefix="times-") + "/t")
+    spark.read.parquet(path).select(iso_to_utc("s")).explain("codegen")
+    code = capsys.readouterr().out
+    assert 0 < code.count(".find()") <= 2
+
+
 def test_dense_ids_match_row_number_across_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(K, "ROWS_PER_BUCKET", 7)
     df = spark.range(0, 500).select((F.col("id") * 3 + (F.col("id") % 5)).alias("seq"))
