@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus.operators.lookups import with_resolution
 
 EARTH_KM = 6371.0
+METRE = 0.001
 #: Cities further apart than this are no neighbours.
 NEARBY_KM = 100.0
 NEIGHBOURS = 5
@@ -23,6 +24,20 @@ BLANK = "X"
 SPELLING_TASKS = 96
 
 
+def _furthest(point: dict[str, Column], width: Column) -> Column:
+    """The distance from a point to the furthest corner of the cube cx, cy, cz."""
+    return F.sqrt(sum(
+        F.pow(F.greatest(at - F.col(f"c{a}") * width, (F.col(f"c{a}") + 1) * width - at), F.lit(2)) for a, at in point.items()
+    ))
+
+
+def _closest(point: dict[str, Column], width: Column) -> Column:
+    """The distance from a point to the cube cx, cy, cz, 0 inside it."""
+    return F.sqrt(sum(
+        F.pow(F.greatest(F.col(f"c{a}") * width - at, at - (F.col(f"c{a}") + 1) * width, F.lit(0.0)), F.lit(2)) for a, at in point.items()
+    ))
+
+
 def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int = NEIGHBOURS) -> DataFrame:
     """The nearest other cities of each city, those with the lower id first at equal distance.
 
@@ -50,9 +65,7 @@ def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int =
     # A cube with enough cities bounds the search by its furthest corner, and a little more as
     # the way over the ground is longer than the straight line.
     crowded = placed.groupBy(*cube).agg(F.count("*").alias("held")).where(F.col("held") > most)
-    corner = F.sqrt(sum(
-        F.pow(F.greatest(F.col(a) - F.col(f"c{a}") * width, (F.col(f"c{a}") + 1) * width - F.col(a)), F.lit(2)) for a in axes
-    ))
+    corner = _furthest({axis: F.col(axis) for axis in axes}, width)
     reach = (
         placed.where("nth = 1").join(crowded, cube, "left").groupBy(*spot, *axes)
         .agg(F.least(F.lit(within_km), F.min(F.when(F.col("held").isNotNull(), corner * 1.0001))).alias("reach"))
@@ -62,6 +75,14 @@ def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int =
     for axis in axes:
         first, last = (F.floor((F.col(f"spot.{axis}") + side * F.col("spot.reach")) / width) for side in (-1, 1))
         seekers = seekers.withColumn(f"c{axis}", F.explode(F.sequence(first, last)))
+    # Most cubes around a spot are out of reach, or lie wholly above or below the ground.
+    spot_at, centre = {axis: F.col(f"spot.{axis}") for axis in axes}, {axis: F.lit(0.0) for axis in axes}
+    seekers = seekers.where(
+        (_closest(spot_at, width) <= F.col("spot.reach"))
+        & (_closest(centre, width) <= EARTH_KM + METRE) & (_furthest(centre, width) >= EARTH_KM - METRE)
+    )
+    # Cities are needed only in cubes of the widths that are searched, at most CUBE_LEVELS rows.
+    placed = placed.join(F.broadcast(reach.select("level").distinct()), "level")
     straight = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"spot.{axis}"), F.lit(2)) for axis in axes))
     # The way over the ground, from the straight line through it; rounded to a tenth of a
     # millimetre, so that equal distances are equal on both sides of the 180th meridian.

@@ -110,6 +110,37 @@ def test_neighbours_where_cities_lie_closer_and_closer(spark):
     assert {tuple(r) for r in places.nearest_cities(spark.createDataFrame(rows, CITIES)).collect()} == expected_neighbours(rows)
 
 
+def test_neighbours_of_repeated_and_incomplete_cities(spark):
+    spots = [(1, "1", "2"), (1, "1", "2"), (2, "1.1", "2"), (3, None, "2"), (4, "1", None), (None, "1", "2"), (5, "1", "181"), (6, "-50", "2")]
+    rows = [(i, "", "", lat and Decimal(lat), lon and Decimal(lon)) for i, lat, lon in spots]
+    found = places.nearest_cities(spark.createDataFrame(rows, CITIES)).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 2), (1, 2), (2, 1), (2, 1)]
+    assert places.nearest_cities(spark.createDataFrame([], CITIES)).count() == 0
+
+
+def shuffled_rows(df):
+    """Runs ``df``, planned without adaptive execution, and adds up the rows that its exchanges wrote."""
+    def below(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def test_lonely_cities_are_not_sought_in_cubes_that_can_hold_none(spark):
+    # Each city has 27 cubes around it and lies in 13, one of each width.
+    rng = random.Random(6)
+    spots = [(math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for _ in range(400)]
+    rows = [(i, "", "", Decimal(f"{a:.5f}"), Decimal(f"{o:.5f}")) for i, (a, o) in enumerate(spots)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert shuffled_rows(places.nearest_cities(spark.createDataFrame(rows, CITIES))) < 60 * len(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_neighbours_of_a_crowd_are_found_without_all_its_pairs(spark):
     # 40,000 cities at one spot make 1.6 billion pairs, which take minutes.
     crowd = spark.range(40_000).selectExpr(
