@@ -55,20 +55,21 @@ def nearest_cities(cities: DataFrame, within_km: float = NEARBY_KM, most: int =
     ).select("city_id", *spot)
     # Of the cities at one spot, the first ones are the nearest for all that look there.
     at_spot = Window.partitionBy(*spot).orderBy("city_id")
-    points = valid.withColumn("nth", F.row_number().over(at_spot)).where(F.col("nth") <= most + 1).select(
-        "*", *[(EARTH_KM * value).alias(axis) for axis, value in axes.items()]
-    )
+    on_axes = {axis: EARTH_KM * value for axis, value in axes.items()}
+    points = valid.withColumn("nth", F.row_number().over(at_spot)).where(F.col("nth") <= most + 1).withColumns(on_axes)
     width = F.lit(within_km) / F.pow(F.lit(2.0), F.col("level"))
-    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(CUBE_LEVELS - 1)))).withColumns(
-        {f"c{axis}": F.floor(F.col(axis) / width) for axis in axes}
-    )
+    in_cube = {f"c{axis}": F.floor(F.col(axis) / width) for axis in axes}
+    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(CUBE_LEVELS - 1)))).withColumns(in_cube)
     # A cube with enough cities bounds the search by its furthest corner, and a little more as
     # the way over the ground is longer than the straight line.
     crowded = placed.groupBy(*cube).agg(F.count("*").alias("held")).where(F.col("held") > most)
+    # Of the crowded cubes around a spot, which lie within each other, the smallest one counts.
+    spots = placed.where("nth = 1").select(*spot, *cube).join(crowded, cube, "left").where("held is not null or level = 0")
+    smallest = spots.groupBy(*spot).agg(F.max(F.when(F.col("held").isNotNull(), F.col("level"))).alias("level"))
+    smallest = smallest.withColumns(on_axes).withColumns(in_cube)
     corner = _furthest({axis: F.col(axis) for axis in axes}, width)
     reach = (
-        placed.where("nth = 1").join(crowded, cube, "left").groupBy(*spot, *axes)
-        .agg(F.least(F.lit(within_km), F.min(F.when(F.col("held").isNotNull(), corner * 1.0001))).alias("reach"))
+        smallest.withColumn("reach", F.least(F.lit(within_km), corner * 1.0001))
         .withColumn("level", F.least(F.floor(F.log2(F.lit(within_km) / F.col("reach"))), F.lit(CUBE_LEVELS - 1)).cast("int"))
     )
     seekers = reach.select(F.struct(*spot, *axes, "reach").alias("spot"), "level")

@@ -136,7 +136,7 @@ def test_lonely_cities_are_not_sought_in_cubes_that_can_hold_none(spark):
     rows = [(i, "", "", Decimal(f"{a:.5f}"), Decimal(f"{o:.5f}")) for i, (a, o) in enumerate(spots)]
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        assert shuffled_rows(places.nearest_cities(spark.createDataFrame(rows, CITIES))) < 60 * len(rows)
+        assert shuffled_rows(places.nearest_cities(spark.createDataFrame(rows, CITIES))) < 45 * len(rows)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
 
